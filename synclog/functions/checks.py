@@ -56,7 +56,7 @@ def is_json_container(c) -> Column:
     tag = F.md5(c)
     wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), tag, F.lit('"]')))
     second = F.try_variant_get(wrapped, "$[1]", "string")
-    first_char = F.substring(F.ltrim(c, " \t\n\r"), 1, 1)
+    first_char = F.substring(F.ltrim(c, F.lit(" \t\n\r")), 1, 1)
     return F.coalesce(
         (second == tag) & first_char.isin("{", "["),
         F.lit(False),
