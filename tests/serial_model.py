@@ -142,3 +142,47 @@ def apply(catalog_rows, commands, repeat_ok=False):
         cat[k] = row
         out[c["seq"]] = (200, dict(row), c)
     return out, cat
+
+
+ACCOUNT_NON_KEY = ["rootfileuid", "email", "displayname", "password", "isdeleted", "logintime", "changetime", "createtime"]
+
+
+def apply_accounts(registry_rows, commands):
+    """Serial model of the account rules: ({seq: (status, changed)}, {key: row})."""
+    accounts = {r["accountuid"].lower(): dict(r) for r in registry_rows}
+    owner = {r["email"]: k for k, r in accounts.items() if r["email"] is not None}
+    out = {}
+    for c in sorted(commands, key=lambda r: r["seq"]):
+        if not is_uuid(c["accountuid"]):
+            out[c["seq"]] = (422, False)
+            continue
+        key, sup, op = c["accountuid"].lower(), set(c["supplied"] or []), c["op"]
+        cur = accounts.get(key)
+        if op == "update" and not sup & set(ACCOUNT_NON_KEY):
+            out[c["seq"]] = (422, False)
+            continue
+        if cur is None and op in ("insert", "upsert") and not {"rootfileuid", "email", "displayname", "password"} <= sup:
+            out[c["seq"]] = (422, False)
+            continue
+        if (cur is not None and op == "insert") or (cur is None and op == "update"):
+            out[c["seq"]] = (200, False)
+            continue
+        new = dict(cur) if cur else {"accountuid": key, "isdeleted": False, "logintime": None,
+                                     "changetime": None, "createtime": c["request_time"]}
+        for f in ACCOUNT_NON_KEY:
+            if f in sup:
+                new[f] = c[f]
+        holder = owner.get(new.get("email"))
+        if "email" in sup and holder is not None and holder != key:
+            out[c["seq"]] = (409, False)
+            continue
+        if any(new.get(f) is None for f in ACCOUNT_NON_KEY if f not in ("logintime", "changetime")):
+            out[c["seq"]] = (409, False)
+            continue
+        changed = cur is None or any(cur.get(f) != new.get(f) for f in new)
+        if cur is not None and cur["email"] != new["email"] and owner.get(cur["email"]) == key:
+            del owner[cur["email"]]
+        owner[new["email"]] = key
+        accounts[key] = new
+        out[c["seq"]] = (200, changed)
+    return out, accounts
