@@ -142,9 +142,13 @@ def last_journal_id(journal: DataFrame) -> int:
 
 
 def batch_statuses(catalog: DataFrame, commands: DataFrame, journal: DataFrame):
-    """Apply a batch and number its journal entries; returns (outcomes with ids, batch)."""
+    """Apply a batch and number its journal entries; returns (outcomes with ids, batch, accepted)."""
+    return batch_statuses_from(catalog, commands, last_journal_id(journal))
+
+
+def batch_statuses_from(catalog: DataFrame, commands: DataFrame, last_id: int):
     batch = apply_file_commands(catalog, commands)
-    with_ids = assign_journal_ids(batch.outcomes, last_journal_id(journal))
+    with_ids = assign_journal_ids(batch.outcomes, last_id)
     ids = with_ids.select("seq", "journalid")
     return batch.outcomes.join(ids, "seq", "left"), batch, with_ids
 
