@@ -223,6 +223,8 @@ def _fold(states: DataFrame, cmds: DataFrame, repeat_ok: bool):
         F.col("accesstime").isNotNull().alias("accesstime_supplied"),
         ex_after, *after,
     )
+    # Outcomes, the final snapshot and the journal ids all read the fold: compute it once.
+    rows = materialize(rows)
     outcomes = rows.drop("ex")
     final = rows.groupBy("key").agg(F.max_by(F.struct("ex", *ROW_FIELDS), F.col("seq")).alias("r")).select("key", "r.*")
     return outcomes, final
