@@ -89,7 +89,7 @@ def test_validation_reports_every_field(spark):
         cmd(7, "create", userattr="12"),
     ]
     out = {r["seq"]: r for r in validate_file_commands(spark.createDataFrame(rows, FILE_COMMANDS)).collect()}
-    assert out[1]["errors"] == ["checksum", "deviceuid", "fileuid", "filesize", "ifmatch"]
+    assert out[1]["errors"] == ["checksum", "deviceuid", "filesize", "fileuid", "ifmatch"]
     assert out[2]["errors"] == ["userattr"] and out[3]["errors"] == ["userattr"]
     assert out[4]["errors"] == ["changetime"] and out[4]["status"] == 422
     assert out[5]["errors"] == [] and out[5]["status"] is None
