@@ -8,7 +8,10 @@ shuffles the commands and registry rows by component, and each component's comma
 applied in seq order by a small per-command rule inside ``applyInPandas``.
 """
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
@@ -17,6 +20,10 @@ from synclog.functions.checks import is_uuid
 from synclog.schemas import ACCOUNT_COLUMNS, ACCOUNT_TYPES
 from synclog.session import materialize
 
+# The per-component rule runs in Python workers; ship it by value so executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INSERT_FIELDS = ("rootfileuid", "email", "displayname", "password")
 NON_KEY = [c for c in ACCOUNT_COLUMNS if c != "accountuid"]
 NULLABLE = ("logintime", "changetime")
@@ -31,14 +38,19 @@ def _edges(registry: DataFrame, cmds: DataFrame) -> DataFrame:
 
 
 def account_components(registry: DataFrame, cmds: DataFrame) -> DataFrame:
-    """(a, comp): the smallest account id connected to each account through emails."""
-    edges = materialize(_edges(registry, cmds))
-    nodes = registry.select(F.lower("accountuid").alias("a")).unionByName(
-        cmds.select(F.lower("accountuid").alias("a"))).distinct()
-    label = materialize(nodes.withColumn("comp", F.col("a")))
+    """(a, comp): the smallest account id connected to each account through emails.
+
+    Only emails that two or more accounts hold or ask for can connect accounts, so the
+    label propagation runs over those edges alone; every other account is its own
+    component.  Each round pulls the smallest label through every contested email.
+    """
+    edges = _edges(registry, cmds)
+    contested = edges.groupBy("e").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("e")
+    shared = materialize(edges.join(contested, "e", "left_semi"))
+    label = shared.select("a").distinct().withColumn("comp", F.col("a"))
     for _ in range(MAX_LABEL_ROUNDS):
-        by_email = edges.join(label, "a").groupBy("e").agg(F.min("comp").alias("ec"))
-        pulled = edges.join(by_email, "e").groupBy("a").agg(F.min("ec").alias("nc"))
+        by_email = shared.join(label, "a").groupBy("e").agg(F.min("comp").alias("ec"))
+        pulled = shared.join(by_email, "e").groupBy("a").agg(F.min("ec").alias("nc"))
         nxt = label.join(pulled, "a", "left").select(
             "a", F.least(F.col("comp"), F.coalesce(F.col("nc"), F.col("comp"))).alias("comp"), F.col("comp").alias("old"))
         nxt = materialize(nxt)
@@ -46,7 +58,9 @@ def account_components(registry: DataFrame, cmds: DataFrame) -> DataFrame:
         label = nxt.drop("old")
         if not changed:
             break
-    return label
+    nodes = registry.select(F.lower("accountuid").alias("a")).unionByName(
+        cmds.select(F.lower("accountuid").alias("a"))).distinct()
+    return nodes.join(label, "a", "left").select("a", F.coalesce(F.col("comp"), F.col("a")).alias("comp"))
 
 
 _OUT = StructType([
@@ -60,6 +74,18 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
 
 
+def _apply_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Apply every component packed into this bucket, one component at a time."""
+    frames = [_apply_component(part) for _, part in pdf.groupby("comp", sort=False)]
+    if not frames:
+        return _typed_frame([])
+    return pd.concat(frames, ignore_index=True)
+
+
+def _typed_frame(out) -> pd.DataFrame:
+    return _typed_frame(out)
+
+
 def _apply_component(pdf: pd.DataFrame) -> pd.DataFrame:
     """Apply one component's commands in seq order; emit statuses and final rows."""
     accounts, owner = {}, {}
@@ -125,7 +151,7 @@ def _apply_component(pdf: pd.DataFrame) -> pd.DataFrame:
     return frame
 
 
-def apply_account_commands(registry: DataFrame, cmds: DataFrame):
+def apply_account_commands(registry: DataFrame, cmds: DataFrame, bucket_count: int = None):
     """Apply the account command log; returns (statuses, final registry).
 
     ``statuses``: seq, op, status, changed (no passwords).  Commands with a malformed
@@ -142,7 +168,11 @@ def apply_account_commands(registry: DataFrame, cmds: DataFrame):
     both = reg_rows.unionByName(cmd_rows).withColumn("a", F.lower("accountuid")).join(comps, "a").drop("a")
     touched = both.filter(F.col("kind") == "cmd").select("comp").distinct()
     work = both.join(touched, "comp", "left_semi")
-    applied = materialize(work.groupBy("comp").applyInPandas(_apply_component, _OUT))
+    # Components are packed into hash buckets so Python is called once per bucket, not
+    # once per (mostly single-account) component; a bucket never splits a component.
+    buckets = bucket_count or 4 * int(registry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work = work.withColumn("bucket", F.pmod(F.xxhash64("comp"), F.lit(buckets)))
+    applied = materialize(work.groupBy("bucket").applyInPandas(_apply_bucket, _OUT))
     statuses = applied.filter(F.col("kind") == "status").select("seq", "status", "changed")
     statuses = statuses.join(good.select("seq", "op"), "seq").select("seq", "op", "status", "changed")
     statuses = statuses.unionByName(bad)

@@ -46,6 +46,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the shared checkpoint folder."""
+    """Cut the lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The frame is persisted first: writing a reliable checkpoint otherwise computes the
+    whole lineage a second time.  The cache is released once the checkpoint is written.
+    """
+    from pyspark import StorageLevel
+
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return out
