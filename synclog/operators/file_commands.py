@@ -9,9 +9,11 @@ Files are independent, so the log is shuffled once by file and each file's comma
 folded in ``seq`` order with Spark's higher-order ``aggregate`` (JVM side, no Python).
 Validation does not depend on state, so rejected commands (422) never enter the fold.
 Files with more than ``segment_size`` commands (hot files) are not folded by one task:
-their commands are ranked with a blocked rank, cut into segments of ``segment_size`` and
-folded segment after segment, carrying the file's state between rounds through a
-checkpoint.  Every other file is finished in the first pass.
+their commands are ranked with a blocked rank and cut into segments of ``segment_size``;
+``synclog.operators.segments`` summarises every segment in parallel and derives each
+segment's exact entry state from the summaries, and then all segments are folded in
+parallel.  No task ever holds more than ``segment_size`` commands of one file, and there
+is no loop of jobs whose length grows with the hot file.
 """
 
 from dataclasses import dataclass
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from synclog.functions.checks import is_hash64, is_json_container, is_uuid, sorted_names, upper_sha256
 from synclog.operators.ranking import block_rank
-from synclog.schemas import EMPTY_ATTR, EMPTY_SHA, FILE_COLUMNS
+from synclog.schemas import EMPTY_ATTR, EMPTY_SHA, FILE_COLUMNS, FILE_TYPES
 from synclog.session import materialize
 
 OPS = ("create", "content", "attributes", "timestamps", "delete")
@@ -172,6 +174,18 @@ def _set_events(code: Column):
     }
 
 
+def _with_hashes(cmds: DataFrame) -> DataFrame:
+    extra = cmds.withColumn("new_ah", F.when(F.col("userattr").isNotNull(), upper_sha256("userattr")))
+    return extra.withColumn("ins_ah", upper_sha256(F.coalesce(F.col("userattr"), F.lit(EMPTY_ATTR))))
+
+
+def _event(events) -> Column:
+    ev = None
+    for cond, val in events:
+        ev = F.when(cond, F.struct(val.alias("v"))) if ev is None else ev.when(cond, F.struct(val.alias("v")))
+    return ev
+
+
 def _fold(states: DataFrame, cmds: DataFrame, repeat_ok: bool):
     """Apply each key's commands in seq order, starting from its state row.
 
@@ -181,8 +195,12 @@ def _fold(states: DataFrame, cmds: DataFrame, repeat_ok: bool):
     command come from running ``last(..., ignorenulls)`` aggregates over the same key
     partitioning, falling back to the starting row.  Returns (outcomes, final states).
     """
-    extra = cmds.withColumn("new_ah", F.when(F.col("userattr").isNotNull(), upper_sha256("userattr")))
-    extra = extra.withColumn("ins_ah", upper_sha256(F.coalesce(F.col("userattr"), F.lit(EMPTY_ATTR))))
+    return _rows(_coded(states, cmds, repeat_ok))
+
+
+def _coded(states: DataFrame, cmds: DataFrame, repeat_ok: bool) -> DataFrame:
+    """Commands exploded back from the per-key fold, each with its status ``code``."""
+    extra = _with_hashes(cmds)
     cmd_cols = ["seq", "op", "request_time", "deviceuid", "accountuid", *CMD_FIELDS, "new_ah", "ins_ah"]
     grouped = extra.groupBy("key").agg(F.array_sort(F.collect_set(F.struct(*cmd_cols))).alias("cmds"))
     init_cols = [F.col(f).alias(f"init_{f}") for f in ROW_FIELDS]
@@ -205,14 +223,16 @@ def _fold(states: DataFrame, cmds: DataFrame, repeat_ok: bool):
         "key", "init_ex", *[f"init_{f}" for f in ROW_FIELDS], "c.*",
         F.substring(F.col("codes"), F.col("pos") + 1, 1).alias("code"),
     )
+    return exploded
+
+
+def _rows(exploded: DataFrame):
+    """Rows after each command and the final state per key, from the coded commands."""
     code = F.col("code")
     w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = []
     for f, events in _set_events(code).items():
-        ev = None
-        for cond, val in events:
-            ev = (F.when(cond, F.struct(val.alias("v"))) if ev is None else ev.when(cond, F.struct(val.alias("v"))))
-        last = F.last(ev, ignorenulls=True).over(w)
+        last = F.last(_event(events), ignorenulls=True).over(w)
         after.append(F.when(last.isNotNull(), last["v"]).otherwise(F.col(f"init_{f}")).alias(f))
     ex_after = (F.col("init_ex") | F.max((code == "1").cast("int")).over(w).cast("boolean")).alias("ex")
     status = F.element_at(F.create_map(*[x for k, v in CODE_STATUS.items() for x in (F.lit(k), F.lit(v))]), code)
@@ -230,6 +250,54 @@ def _fold(states: DataFrame, cmds: DataFrame, repeat_ok: bool):
     return outcomes, final
 
 
+def _fold_hot(states: DataFrame, hot_cmds: DataFrame, hot: DataFrame, repeat_ok: bool, segment_size: int):
+    """Fold hot files in parallel segments of at most ``segment_size`` commands.
+
+    Segments come from a blocked rank of each hot file's commands.  Their entry decision
+    states come from the summary scan in ``segments``; their entry rows from the last
+    setter of each column in earlier segments (a per-segment aggregate and a running
+    ``last`` over one row per segment); then every segment is folded like a cold file.
+    """
+    from synclog.operators.segments import segment_entry_states
+
+    cmds = _with_hashes(hot_cmds.dropDuplicates(["key", "seq"]))
+    ranked = block_rank(cmds, "seq", ["key"], rank_name="__rk")
+    seg = materialize(ranked.withColumn("seg", F.floor((F.col("__rk") - 1) / segment_size).cast("long")).drop("__rk"))
+    start = states.join(hot, "key", "left_semi")
+    entry = segment_entry_states(seg, start.select("key", "isdeleted", "checksum", "attrhash"))
+
+    gkey = F.concat_ws("#", F.col("key"), F.col("seg").cast("string"))
+    seg_cmds = seg.withColumn("key", gkey).drop("seg", "new_ah", "ins_ah")
+    dec = entry.select(gkey.alias("key"), "ex", *[
+        F.col(f) if f in ("isdeleted", "checksum", "attrhash") else F.lit(None).cast(FILE_TYPES[f]).alias(f)
+        for f in ROW_FIELDS])
+    coded = _coded(dec, seg_cmds, repeat_ok).withColumn("okey", F.substring_index("key", "#", 1)).withColumn(
+        "seg", F.substring_index("key", "#", -1).cast("long"))
+    code = F.col("code")
+    setters = {f: _event(ev) for f, ev in _set_events(code).items()}
+    seg_last = coded.groupBy("okey", "seg").agg(
+        *[F.max_by(e, F.when(e.isNotNull(), F.col("seq"))).alias(f"l_{f}") for f, e in setters.items()],
+        F.max((code == "1").cast("int")).alias("ins"),
+    )
+    before = Window.partitionBy("okey").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
+    start_rows = start.select(F.col("key").alias("okey"), F.lit(True).alias("s_ex"),
+                              *[F.col(f).alias(f"s_{f}") for f in ROW_FIELDS])
+    j = seg_last.join(start_rows, "okey", "left")
+    prior = {f: F.last(F.col(f"l_{f}"), ignorenulls=True).over(before) for f in ROW_FIELDS}
+    entry_rows = j.select(
+        F.concat_ws("#", F.col("okey"), F.col("seg").cast("string")).alias("key"),
+        (F.coalesce(F.col("s_ex"), F.lit(False))
+         | F.coalesce(F.max("ins").over(before), F.lit(0)).cast("boolean")).alias("ex"),
+        *[F.when(prior[f].isNotNull(), prior[f]["v"]).otherwise(F.col(f"s_{f}")).alias(f) for f in ROW_FIELDS],
+    )
+    outs, finals = _fold(entry_rows, seg_cmds, repeat_ok)
+    outs = outs.withColumn("key", F.substring_index("key", "#", 1))
+    finals = finals.select(F.substring_index("key", "#", 1).alias("key"),
+                           F.substring_index("key", "#", -1).cast("long").alias("seg"), "ex", *ROW_FIELDS)
+    final = finals.groupBy("key").agg(F.max_by(F.struct("ex", *ROW_FIELDS), F.col("seg")).alias("r")).select("key", "r.*")
+    return outs, final
+
+
 def _catalog_states(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.lower("fileuid").alias("key"), F.lit(True).alias("ex"), *ROW_FIELDS)
 
@@ -273,18 +341,9 @@ def apply_file_commands(catalog: DataFrame, commands: DataFrame, repeat_ok: bool
         cold_cmds = valid.join(hot, "key", "left_anti")
         cold_states = states.join(cold_cmds.select("key").distinct(), "key", "left_semi")
         outcomes, final = _fold(cold_states, cold_cmds, repeat_ok)
-        hot_cmds = valid.join(hot, "key", "left_semi").dropDuplicates(["key", "seq"])
-        ranked = block_rank(hot_cmds, "seq", ["key"], rank_name="__rk")
-        ranked = materialize(ranked.withColumn("__seg", F.floor((F.col("__rk") - 1) / segment_size)))
-        rounds = ranked.agg(F.max("__seg")).first()[0] + 1
-        state = materialize(states.join(hot, "key", "left_semi"))
-        for r in range(int(rounds)):
-            part = ranked.filter(F.col("__seg") == r).drop("__rk", "__seg")
-            outs_r, touched = _fold(state, part, repeat_ok)
-            outs_r = materialize(outs_r)
-            state = materialize(state.join(touched.select("key"), "key", "left_anti").unionByName(touched))
-            outcomes = outcomes.unionByName(outs_r)
-        final = final.unionByName(state)
+        hot_out, hot_final = _fold_hot(states, valid.join(hot, "key", "left_semi"), hot, repeat_ok, segment_size)
+        outcomes = outcomes.unionByName(hot_out)
+        final = final.unionByName(hot_final)
 
     empty_row = [F.lit(None).cast(catalog.schema[f].dataType).alias(f) for f in ROW_FIELDS]
     rejected_out = rejected.select(

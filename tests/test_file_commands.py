@@ -75,6 +75,8 @@ def test_hot_file_segments_match_single_pass(spark):
     one = {r["seq"]: tuple(r) for r in apply_file_commands(catalog, cmds).outcomes.collect()}
     seg = {r["seq"]: tuple(r) for r in apply_file_commands(catalog, cmds, segment_size=3).outcomes.collect()}
     assert one == seg
+    tiny = {r["seq"]: tuple(r) for r in apply_file_commands(catalog, cmds, segment_size=1).outcomes.collect()}
+    assert one == tiny
 
 
 def test_validation_reports_every_field(spark):
@@ -98,7 +100,7 @@ def test_validation_reports_every_field(spark):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-@pytest.mark.parametrize("segment", [8192, 150])
+@pytest.mark.parametrize("segment", [8192, 150, 16])
 def test_fold_equals_serial_model(spark, data_root, which, segment):
     d = f"{data_root}/{which}"
     cat = pq.read_table(f"{d}/file_catalog.parquet").to_pylist()
