@@ -320,7 +320,8 @@ def apply_file_commands(catalog: DataFrame, commands: DataFrame, repeat_ok: bool
 
     Rows repeating a seq count once; ``request_time`` stands in for "now".
     """
-    checked = commands.withColumn("errors", command_errors(commands))
+    # Validation is the costliest per-row work and three branches read it: do it once.
+    checked = materialize(commands.withColumn("errors", command_errors(commands)))
     rejected = (
         checked.filter(F.size("errors") > 0)
         .select("seq", "op", F.lit(422).alias("status"), "errors",
