@@ -18,4 +18,4 @@ e AS (
   ], lambda x: x IS NOT NULL)) AS errors
   FROM c
 )
-SELECT seq, op, CAST(CASE WHEN len(errors) > 0 THEN 422 END AS INTEGER) AS status, list_distinct(errors) AS errors FROM e
+SELECT seq, op, CAST(CASE WHEN len(errors) > 0 THEN 422 END AS INTEGER) AS status, list_sort(list_distinct(errors)) AS errors FROM e
