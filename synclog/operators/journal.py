@@ -227,7 +227,12 @@ def sync_fanout(journal: DataFrame, requests: DataFrame, tail_limit: int = TAIL_
     ``tail`` keeps the newest ``tail_limit`` entries and ``latest`` the newest per file.
     """
     req = valid_sync_requests(requests)
-    j = journal.select(
+    # Every answer lies after the smallest cursor, so that bound is pushed to the journal
+    # scan: row groups written before every request's cursor are skipped.
+    low = req.agg(F.min("cursor")).first()[0]
+    if low is None:
+        low = -1
+    j = journal.filter(F.col("journalid") > F.lit(int(low))).select(
         "journalid",
         F.lower("fileuid").alias("__f"),
         F.lower("accountuid").alias("__a"),
