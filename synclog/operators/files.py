@@ -147,10 +147,16 @@ def batch_statuses(catalog: DataFrame, commands: DataFrame, journal: DataFrame):
 
 
 def batch_statuses_from(catalog: DataFrame, commands: DataFrame, last_id: int):
+    """Like ``batch_statuses`` with the journal's last id given.
+
+    Accepted outcomes carry their id from the blocked rank; the others are unioned back
+    with a null id, so no join of the outcomes with their own ids is needed.
+    """
     batch = apply_file_commands(catalog, commands)
     with_ids = assign_journal_ids(batch.outcomes, last_id)
-    ids = with_ids.select("seq", "journalid")
-    return batch.outcomes.join(ids, "seq", "left"), batch, with_ids
+    others = batch.outcomes.filter(~F.col("status").isin(*ACCEPTED_STATUS)).withColumn(
+        "journalid", F.lit(None).cast("long"))
+    return with_ids.unionByName(others), batch, with_ids
 
 
 def command_status_summary(outcomes: DataFrame) -> DataFrame:
