@@ -186,3 +186,99 @@ def apply_accounts(registry_rows, commands):
         accounts[key] = new
         out[c["seq"]] = (200, changed)
     return out, accounts
+
+
+def upsert_touch(catalog_rows, commands):
+    """Serial model of insert-or-touch: {fileuid_lower: row} for every touched file."""
+    cat = {r["fileuid"].lower(): dict(r) for r in catalog_rows}
+    touched = {}
+    seen = set()
+    cols = ["accountuid", "isdir", "islink", "filesize", "checksum", "userattr", "modifytime", "accesstime", "createtime"]
+    for c in sorted(commands, key=lambda r: r["seq"]):
+        if c["seq"] in seen or not is_uuid(c["fileuid"]) or not is_uuid(c["accountuid"]):
+            continue
+        seen.add(c["seq"])
+        k, now = c["fileuid"].lower(), c["request_time"]
+        v = dict(c, accountuid=c["accountuid"].lower())
+        if k not in cat:
+            ua = v["userattr"] if v["userattr"] is not None else "{}"
+            cat[k] = dict(fileuid=k, accountuid=v["accountuid"], isdir=bool(v["isdir"]), islink=bool(v["islink"]),
+                          isdeleted=False, filesize=v["filesize"] if v["filesize"] is not None else 0,
+                          checksum=v["checksum"] if v["checksum"] is not None else EMPTY_SHA, userattr=ua,
+                          attrhash=sha(ua), changetime=v["changetime"] if v["changetime"] is not None else now,
+                          modifytime=v["modifytime"], accesstime=v["accesstime"],
+                          createtime=v["createtime"] if v["createtime"] is not None else now)
+        else:
+            row = cat[k]
+            for f in cols:
+                if v[f] is not None:
+                    row[f] = v[f]
+            if v["userattr"] is not None:
+                row["attrhash"] = sha(v["userattr"])
+            row["changetime"] = now
+        touched[k] = cat[k]
+    return touched
+
+
+def _form_pairs(body):
+    from urllib.parse import unquote_to_bytes
+
+    pairs = []
+    for piece in body.split("&"):
+        if piece == "":
+            continue
+        k, sep, v = piece.partition("=")
+        try:
+            k = unquote_to_bytes(k.replace("+", " ")).decode("utf-8")
+            v = unquote_to_bytes(v.replace("+", " ")).decode("utf-8") if sep else ""
+        except UnicodeDecodeError:
+            return None
+        if re.search(r"%(?![0-9a-fA-F]{2})", piece):
+            return None
+        pairs.append((k, v))
+    return pairs
+
+
+def decode_request(route, content_type, body):
+    """Serial model of request decoding: (op, path_arg, status, fields, dropped)."""
+    files = ["fileuid", "accountuid", "deviceuid", "isdir", "islink", "filesize", "checksum", "userattr",
+             "attrhash", "changetime", "modifytime", "accesstime", "createtime"]
+    accounts = ["accountuid", "rootfileuid", "email", "displayname", "password", "isdeleted", "logintime",
+                "changetime", "createtime"]
+    routes = {"PUT /files/create": "create", "PUT /files/content": "content", "PUT /files/attributes": "attributes",
+              "PUT /files/timestamps": "timestamps", "DELETE /files": "delete", "PUT /accounts/insert": "account_insert",
+              "PUT /content": "content_put"}
+    op, arg = routes.get(route), None
+    if route.startswith("PUT /accounts/update/"):
+        op, arg = "account_update", route[len("PUT /accounts/update/"):]
+    elif re.fullmatch(r"POST /journal/latest/[^/]*", route):
+        op, arg = "latest", route[len("POST /journal/latest/"):]
+    elif re.fullmatch(r"POST /journal/[^/]*", route):
+        op, arg = "tail", route[len("POST /journal/"):]
+    accepted = (files if op in ("create", "content", "attributes", "timestamps", "delete") else
+                accounts if op in ("account_insert", "account_update") else
+                ["name", "size"] if op == "content_put" else
+                ["deviceuid", "accountuid", "fileuid"] if op in ("tail", "latest") else [])
+    ctype = (content_type or "").split(";")[0].strip().lower()
+    pairs = None
+    if ctype == "application/json":
+        try:
+            obj = json.loads(body)
+            if isinstance(obj, dict) and body.lstrip(" \t\n\r")[:1] == "{":
+                pairs = [(k, v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False))
+                         for k, v in obj.items()]
+        except ValueError:
+            pairs = None
+    elif ctype == "application/x-www-form-urlencoded":
+        pairs = _form_pairs(body)
+    if pairs is None:
+        return op, arg, 400, {}, []
+    keys = list(dict.fromkeys(k for k, _ in pairs))
+    fields, dropped = {}, []
+    for k in keys:
+        vs = [v for kk, v in pairs if kk == k]
+        if k in accepted:
+            fields[k] = vs[-1] if ctype == "application/json" or len(vs) == 1 else json.dumps(vs, separators=(",", ":"), ensure_ascii=False)
+        else:
+            dropped.append(k)
+    return op, arg, None, fields, sorted(dropped)
