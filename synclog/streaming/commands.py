@@ -2,81 +2,37 @@
 
 Each micro-batch of commands is applied to the catalog snapshot that the previous batch
 published, with journal ids continuing from the last published id.  A batch writes its
-snapshot, journal entries and outcomes under ``<state>/batch=<id>/`` and then publishes
-by writing a ``_PUBLISHED`` marker; a replayed batch whose marker exists is skipped, so
-the snapshot and the journal are published together or not at all.  Commands whose seq
-was already applied in an earlier batch are dropped, so a redelivered command counts
-once.  Commands must arrive in seq order across batches for the result to equal the
-batch job (within a batch any order is fine).
+snapshot, journal entries and outcomes into a fresh attempt folder and publishes them
+together with one commit marker (``synclog.streaming.commit``); a replayed batch that is
+already committed is skipped, so the snapshot and the journal are published together or
+not at all, and nothing is overwritten.  Commands whose seq was applied in an earlier
+batch are dropped, so a redelivered command counts once.  Commands must arrive in seq
+order across batches for the result to equal the batch job (within a batch any order is
+fine).
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from synclog.operators import files as FO
 from synclog.schemas import FILE, FILE_COLUMNS, FILE_COMMANDS, JOURNAL
-
-MARKER = "_PUBLISHED"
-
-
-def _hadoop_fs(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark, path) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p)
-
-
-def _touch(spark, path):
-    fs, p = _hadoop_fs(spark, path)
-    fs.create(p, True).close()
-
-
-def _published_batches(spark, state_dir):
-    fs, p = _hadoop_fs(spark, state_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+from synclog.streaming.commit import commit, committed_attempt, committed_batches, new_attempt
 
 
 def current_state(spark: SparkSession, catalog_path: str, journal_path: str, state_dir: str):
     """(catalog snapshot, last journal id, applied seqs) as of the last published batch."""
-    done = _published_batches(spark, state_dir)
+    done = committed_batches(spark, state_dir)
     if not done:
         catalog = spark.read.schema(FILE).parquet(catalog_path)
         last = FO.last_journal_id(spark.read.schema(JOURNAL).parquet(journal_path))
         return catalog, last, None
-    last_dir = os.path.join(state_dir, f"batch={done[-1]}")
-    catalog = spark.read.schema(FILE).parquet(os.path.join(last_dir, "catalog"))
-    with open_text(spark, os.path.join(last_dir, "last_journal_id")) as v:
-        last = int(v)
-    outcomes = spark.read.parquet(*[os.path.join(state_dir, f"batch={b}", "outcomes") for b in done])
+    latest = done[-1][1]
+    catalog = spark.read.schema(FILE).parquet(f"{latest}/catalog")
+    last = int(spark.read.parquet(f"{latest}/last_journal_id").first()[0])
+    outcomes = spark.read.parquet(*[f"{folder}/outcomes" for _, folder in done])
     return catalog, last, outcomes.select("seq")
 
 
-class open_text:
-    """Read a small text file through the Hadoop file system (works on any shared store)."""
-
-    def __init__(self, spark, path):
-        self.spark, self.path = spark, path
-
-    def __enter__(self):
-        return self.spark.read.text(self.path).first()[0]
-
-    def __exit__(self, *exc):
-        return False
-
-
 def start_command_stream(spark: SparkSession, commands_dir: str, catalog_path: str, journal_path: str,
                          state_dir: str, checkpoint: str, file_glob: str = "*.parquet",
                          available_now: bool = False, max_files_per_trigger: int = None):
@@ -87,20 +43,20 @@ def start_command_stream(spark: SparkSession, commands_dir: str, catalog_path: s
     stream = reader.parquet(commands_dir)
 
     def apply_batch(batch: DataFrame, batch_id: int):
-        target = os.path.join(state_dir, f"batch={batch_id}")
-        if _exists(spark, os.path.join(target, MARKER)):
+        if committed_attempt(spark, state_dir, batch_id):
             return
         catalog, last, applied = current_state(spark, catalog_path, journal_path, state_dir)
         cmds = batch if applied is None else batch.join(applied, "seq", "left_anti")
         outcomes, applied_batch, with_ids = FO.batch_statuses_from(catalog, cmds, last)
+        folder, attempt = new_attempt(state_dir, batch_id)
         journal = FO.journal_entries(with_ids)
-        applied_batch.snapshot.select(*FILE_COLUMNS).write.mode("overwrite").parquet(os.path.join(target, "catalog"))
-        journal.write.mode("overwrite").parquet(os.path.join(target, "journal"))
-        outcomes.select("seq", "op", "status", "journalid").write.mode("overwrite").parquet(os.path.join(target, "outcomes"))
-        new_last = spark.read.parquet(os.path.join(target, "journal")).agg(F.max("journalid")).first()[0]
-        spark.createDataFrame([(str(new_last if new_last is not None else last),)], "v string").coalesce(1) \
-            .write.mode("overwrite").text(os.path.join(target, "last_journal_id"))
-        _touch(spark, os.path.join(target, MARKER))
+        applied_batch.snapshot.select(*FILE_COLUMNS).write.parquet(f"{folder}/catalog")
+        journal.write.parquet(f"{folder}/journal")
+        outcomes.select("seq", "op", "status", "journalid").write.parquet(f"{folder}/outcomes")
+        new_last = spark.read.parquet(f"{folder}/journal").agg(F.max("journalid")).first()[0]
+        spark.createDataFrame([(int(new_last if new_last is not None else last),)], "last_id long") \
+            .coalesce(1).write.parquet(f"{folder}/last_journal_id")
+        commit(spark, state_dir, batch_id, attempt)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -109,10 +65,14 @@ def start_command_stream(spark: SparkSession, commands_dir: str, catalog_path: s
 
 def stream_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
     """Outcomes of every published batch: one row per distinct seq."""
-    done = _published_batches(spark, state_dir)
-    return spark.read.parquet(*[os.path.join(state_dir, f"batch={b}", "outcomes") for b in done])
+    return spark.read.parquet(*[f"{folder}/outcomes" for _, folder in committed_batches(spark, state_dir)])
 
 
 def stream_catalog(spark: SparkSession, state_dir: str) -> DataFrame:
-    done = _published_batches(spark, state_dir)
-    return spark.read.schema(FILE).parquet(os.path.join(state_dir, f"batch={done[-1]}", "catalog"))
+    """The catalog snapshot published by the latest batch."""
+    return spark.read.schema(FILE).parquet(f"{committed_batches(spark, state_dir)[-1][1]}/catalog")
+
+
+def stream_journal(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every journal entry published by the stream."""
+    return spark.read.schema(JOURNAL).parquet(*[f"{folder}/journal" for _, folder in committed_batches(spark, state_dir)])

@@ -2,12 +2,12 @@
 
 Progress is by ``journalid`` only, never by ``changetime`` (clients set change times,
 and deletes repeat an old one), so there is no watermark.  Each micro-batch writes the
-newest entry per file it saw into its own folder, overwriting that folder when a batch is
-replayed after a failure, so every batch is idempotent; readers merge the folders.
-A poll that finds no new entries writes nothing.
+newest entry per file it saw into a fresh attempt folder and commits it with a marker
+(``synclog.streaming.commit``); a replayed batch that is already committed is skipped,
+so every batch is idempotent, and readers merge the committed folders.  A poll that
+finds no new entries writes nothing.
 """
 
-import os
 from typing import Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from synclog.operators.journal import FEED_COLUMNS, newest_per_file
 from synclog.schemas import JOURNAL
+from synclog.streaming.commit import commit, committed_attempt, committed_batches, new_attempt
 
 POLL_SECONDS = 5
 
@@ -44,10 +45,14 @@ def start_follow(spark: SparkSession, journal_dir: str, out_dir: str, checkpoint
     scoped = _scope(stream, cursor, accounts).select(*FEED_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int):
+        if committed_attempt(spark, out_dir, batch_id):
+            return
         newest = newest_per_file(batch)
         if newest.limit(1).count() == 0:
             return
-        newest.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        folder, attempt = new_attempt(out_dir, batch_id)
+        newest.write.parquet(folder)
+        commit(spark, out_dir, batch_id, attempt)
 
     writer = scoped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{POLL_SECONDS} seconds")
@@ -56,8 +61,8 @@ def start_follow(spark: SparkSession, journal_dir: str, out_dir: str, checkpoint
 
 def followed(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest entry per file over every committed batch."""
-    try:
-        parts = spark.read.parquet(out_dir)
-    except Exception:
+    folders = [f for _, f in committed_batches(spark, out_dir)]
+    if not folders:
         return spark.createDataFrame([], JOURNAL).select(*FEED_COLUMNS)
+    parts = spark.read.schema(JOURNAL).parquet(*folders)
     return newest_per_file(parts.select(*FEED_COLUMNS))
