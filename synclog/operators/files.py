@@ -167,12 +167,26 @@ def command_status_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_change_capture(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Change records from before and after images under the hash-change rule.
-
-    Emit a new row when the file is new, when either hash differs (null-safe), or when
-    it was deleted before and is live now; a plain delete emits nothing.
+def snapshot_change_capture(old: DataFrame, new: DataFrame, rule: str = "hash") -> DataFrame:
+    """Change records from before and after images; one shuffle join on the file id.
+
+    ``rule="hash"`` (current layout): emit a new row when the file is new, when either
+    hash differs (null-safe), or when it was deleted before and is live now; a plain
+    delete emits nothing.  ``rule="fingerprint"`` (block layout, rows with ``filehash``,
+    ``fileblocks`` and ``ishidden``): emit when the file is new or when its row
+    fingerprint or ``ishidden`` differs.
     """
+    if rule == "fingerprint":
+        from synclog.operators.legacy import row_fingerprint
+
+        fo = row_fingerprint(old).select(F.lower("fileuid").alias("__k"), F.col("fingerprint").alias("o_fp"))
+        fo = fo.join(old.select(F.lower("fileuid").alias("__k"), F.col("ishidden").alias("o_hid")), "__k")
+        fn = new.join(row_fingerprint(new).select("fileuid", "fingerprint"), "fileuid")
+        j = fn.join(fo, F.lower(fn["fileuid"]) == fo["__k"], "left")
+        inserted = F.col("__k").isNull()
+        changed = inserted | ~F.col("fingerprint").eqNullSafe(F.col("o_fp")) | ~F.col("ishidden").eqNullSafe(F.col("o_hid"))
+        return j.filter(changed).select("fileuid", "accountuid", "filehash", "attrhash", "changetime",
+                                        inserted.alias("inserted"))
     o = old.select(F.lower("fileuid").alias("__k"), F.col("checksum").alias("o_cs"),
                    F.col("attrhash").alias("o_ah"), F.col("isdeleted").alias("o_del"))
     j = new.join(o, F.lower(new["fileuid"]) == o["__k"], "left")

@@ -149,3 +149,21 @@ def test_journal_ids_continue_and_are_dense(spark, sf001):
 def test_jobs_match_sql(spark, sf001, name):
     got = getattr(file_jobs, name)(spark, sf001).collect()
     assert same_rows(got, duck_rows(sf001, statement(name)))
+
+
+def test_snapshot_capture_rules(spark):
+    from synclog.operators.files import snapshot_change_capture
+
+    cols = "fileuid string, accountuid string, isdeleted boolean, checksum string, attrhash string, changetime long"
+    old = spark.createDataFrame([("a", "o", False, "1", "x", 1), ("b", "o", True, "2", "y", 1), ("c", "o", False, "3", "z", 1)], cols)
+    new = spark.createDataFrame([("a", "o", False, "1", "x", 2), ("b", "o", False, "2", "y", 2), ("c", "o", True, "3", "z", 1),
+                                 ("d", "o", False, "4", "w", 3)], cols)
+    out = {r["fileuid"]: r["inserted"] for r in snapshot_change_capture(old, new).collect()}
+    assert out == {"b": False, "d": True}
+
+
+def test_attr_hash_sql_function(spark):
+    from synclog.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    assert spark.sql("SELECT attr_hash('{}') AS h").first()["h"] == A0
