@@ -6,18 +6,20 @@ by ``journalid``; all reads filter on ``journalid > cursor`` first so the predic
 reaches the Parquet scan and skips row groups written before the cursor.
 """
 
+import re
 from typing import Iterable, Optional, Union
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from synclog.functions.checks import is_uuid, uuid_key
+from synclog.functions.checks import is_uuid
 from synclog.operators.ranking import block_rank
 
 FEED_COLUMNS = ["journalid", "fileuid", "accountuid", "changes", "changetime"]
 TAIL_LIMIT = 50
 
 FileList = Optional[Union[Iterable[str], DataFrame]]
+_UUID_TEXT = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
 
 
 class InvalidRequest(ValueError):
@@ -27,9 +29,7 @@ class InvalidRequest(ValueError):
 
 
 def _is_uuid_text(v) -> bool:
-    import re
-
-    return v is not None and re.fullmatch(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", v) is not None
+    return v is not None and _UUID_TEXT.fullmatch(v) is not None
 
 
 def request_status(cursor, device, account=None, files=None, require_scope=True) -> Optional[int]:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from synclog.operators import content as C
 from synclog.operators import multipart as M
 from synclog.sources import objects as O
 from synclog.sources.tables import read_table

@@ -2,7 +2,12 @@
 
 import hashlib
 
+import pytest
+from conftest import duck_rows, same_rows
+
 from synclog.operators import multipart as M
+from synclog.plans import blob_jobs
+from synclog.plans.reference_sql import statement
 from synclog.sources import objects as O
 
 U = "u-test"
@@ -61,3 +66,11 @@ def test_object_put_last_write_wins(spark):
     assert out == {"a": b"1", "b": b"3", "c": b"4"}
     left = {r["name"] for r in O.object_delete(objs, spark.createDataFrame([("A",), ("a",)], "n string")).collect()}
     assert left == {"b"}
+
+
+@pytest.mark.parametrize("name", ["multipart_split", "multipart_complete", "multipart_abort", "multipart_incomplete",
+                                  "upload_session_status", "object_scan", "object_delete", "object_put",
+                                  "content_upload_flow"])
+def test_jobs_match_sql(spark, sf001, name):
+    got = getattr(blob_jobs, name)(spark, sf001).collect()
+    assert same_rows(got, duck_rows(sf001, statement(name)))

@@ -145,9 +145,15 @@ def test_journal_ids_continue_and_are_dense(spark, sf001):
     assert ids == list(range(last + 1, last + 1 + len(ids)))
 
 
-@pytest.mark.parametrize("name", ["file_lookup", "files_by_createtime", "attr_hash"])
+@pytest.mark.parametrize("name", [
+    "file_lookup", "files_by_createtime", "attr_hash", "file_command_validate", "catalog_integrity_audit",
+    "conform_defaults", "file_insert_if_absent", "file_patch", "file_command_batch_apply", "command_status_summary",
+    "journal_append", "change_payload", "file_create", "file_update_content", "file_update_attributes",
+    "file_update_timestamps", "file_soft_delete", "snapshot_change_capture",
+])
 def test_jobs_match_sql(spark, sf001, name):
-    got = getattr(file_jobs, name)(spark, sf001).collect()
+    job = getattr(file_jobs, f"{name}_job", None) or getattr(file_jobs, name)
+    got = job(spark, sf001).collect()
     assert same_rows(got, duck_rows(sf001, statement(name)))
 
 

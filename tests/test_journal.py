@@ -122,3 +122,10 @@ def test_cursor_reaches_the_scan(spark, sf001):
 def test_fanout_has_no_nested_loop(spark, sf001):
     plan = journal_jobs.sync_request_fanout(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_reference_audit_matches_sql(spark, sf001, odd):
+    from synclog.plans import ingest_jobs
+
+    for d in (sf001, odd):
+        assert same_rows(ingest_jobs.reference_audit_job(spark, d).collect(), duck_rows(d, statement("reference_audit")))
