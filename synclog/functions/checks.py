@@ -69,6 +69,15 @@ def upper_sha256(c) -> Column:
 
 
 def sorted_names(*pairs) -> Column:
-    """Sorted array of the names whose condition holds: ``pairs`` are (name, Column)."""
-    arr = F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs])
-    return F.array_sort(F.array_distinct(F.array_compact(arr)))
+    """Sorted array of the names whose condition holds: ``pairs`` are (name, Column).
+
+    Conditions of a repeated name are OR-ed and names are laid out in byte order up
+    front, so the array is built by ``concat_ws``/``split`` inside code generation
+    instead of sorting and de-duplicating arrays per row.
+    """
+    by_name = {}
+    for name, cond in pairs:
+        c = F.coalesce(cond, F.lit(False))
+        by_name[name] = by_name[name] | c if name in by_name else c
+    joined = F.concat_ws(",", *[F.when(by_name[n], F.lit(n)) for n in sorted(by_name)])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
