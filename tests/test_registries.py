@@ -57,7 +57,8 @@ def test_accounts_equal_serial_model(spark, data_root, which):
     assert {r["accountuid"].lower(): r.asDict() for r in fin.collect()} == final
 
 
-@pytest.mark.parametrize("name", ["content_command_apply", "content_upsert", "content_delete", "content_lookup",
+@pytest.mark.parametrize("name", ["account_command_apply", "account_insert", "account_update", "account_upsert",
+                                  "content_command_apply", "content_upsert", "content_delete", "content_lookup",
                                   "content_exists", "table_purge", "account_lookup"])
 def test_jobs_match_sql(spark, sf001, name):
     got = getattr(registry_jobs, name)(spark, sf001).collect()
