@@ -89,8 +89,9 @@ def metadata_upsert(metadata: DataFrame, cmds: DataFrame) -> DataFrame:
 
     ``cmds`` carry ``seq``, ``fileuid``, the two values, ``supplied`` and ``request_ts``
     (the time of the request).  The latest command per file decides the two dates.
+    Commands without a file id are ignored: the side table's key cannot be null.
     """
-    agg = cmds.groupBy("fileuid").agg(
+    agg = cmds.filter(F.col("fileuid").isNotNull()).groupBy("fileuid").agg(
         _latest("userdefinedattr").alias("p_u"), F.max(F.array_contains("supplied", "userdefinedattr").cast("int")).alias("s_u"),
         _latest("tags").alias("p_t"), F.max(F.array_contains("supplied", "tags").cast("int")).alias("s_t"),
         F.max_by("request_ts", "seq").alias("ts"))
