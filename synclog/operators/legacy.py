@@ -136,42 +136,70 @@ def row_fingerprint(files_g2: DataFrame) -> DataFrame:
                            text.alias("fingerprint_text"))
 
 
-def file_replace_guarded(files: DataFrame, cmds: DataFrame) -> DataFrame:
+def _guard(prev: Column, stored: Column, dl: Column) -> Column:
+    return F.when(prev.isNotNull(), F.coalesce(prev == stored, F.lit(False))).otherwise(stored.isNull() | dl)
+
+
+def _replace_codes(states: DataFrame, c: DataFrame) -> DataFrame:
+    """(seq, code) for commands keyed by ``key``, folded in seq order from ``states``.
+
+    ``states``: key, ex, del, fh, ah.  Codes: 1 insert, 2 replace, P failed guard.
+    """
+    fields = ["seq", "prevfilehash", "prevattrhash", "new_fh", "new_ah"]
+    grouped = c.groupBy("key").agg(F.array_sort(F.collect_set(F.struct(*fields))).alias("cmds"))
+    j = grouped.join(states, "key", "left")
+    init = F.struct(F.coalesce("ex", F.lit(False)).alias("ex"), F.coalesce("del", F.lit(False)).alias("del"),
+                    F.col("fh").alias("fh"), F.col("ah").alias("ah"), F.lit("").alias("codes"))
+
+    def step(st, x):
+        ok = _guard(x["prevfilehash"], st["fh"], st["del"]) & _guard(x["prevattrhash"], st["ah"], st["del"])
+        code = F.when(~st["ex"], F.lit("1")).when(ok, F.lit("2")).otherwise(F.lit("P"))
+        take = code != "P"
+        return F.struct(F.lit(True).alias("ex"), F.when(take, F.lit(False)).otherwise(st["del"]).alias("del"),
+                        F.when(take, x["new_fh"]).otherwise(st["fh"]).alias("fh"),
+                        F.when(take, x["new_ah"]).otherwise(st["ah"]).alias("ah"),
+                        F.concat(st["codes"], code).alias("codes"))
+
+    folded = j.select("cmds", F.aggregate("cmds", init, step)["codes"].alias("codes"))
+    return folded.select(F.posexplode("cmds").alias("pos", "x"), "codes").select(
+        F.col("x.seq").alias("seq"), F.substring("codes", F.col("pos") + 1, 1).alias("code"))
+
+
+def file_replace_guarded(files: DataFrame, cmds: DataFrame, segment_size: int = 8192) -> DataFrame:
     """Replace whole rows when both previous hashes pass; returns per-command statuses and rows.
 
     A supplied previous hash must equal the stored one; an omitted one passes only when
     the stored hash is null or the row is a tombstone.  Absent files are inserted (201);
     replaced rows (200) take the command's columns, omitted ones reset to defaults, and
-    are undeleted; failed guards are 412.  Per file the commands are folded in seq order
-    over the (exists, deleted, filehash, attrhash) state, one status character per
-    command; the row after an accepted command depends only on the command.
+    are undeleted; failed guards are 412.  ``cmds`` have one row per seq.  Per file the
+    commands are folded in seq order over the (exists, deleted, filehash, attrhash)
+    state, one status character per command; the row after an accepted command depends
+    only on the command.  Files with more than ``segment_size`` commands are cut into
+    segments whose entry states come from ``replace_segment_entries``, so no task folds
+    more than ``segment_size`` commands of one file.
     """
     now = F.col("request_time")
     ua = F.coalesce(F.col("userattr"), F.lit(EMPTY_ATTR))
     c = cmds.withColumn("new_fh", F.coalesce(F.col("filehash"), F.lit(EMPTY_SHA))).withColumn("new_ah", upper_sha256(ua))
-    fields = ["seq", "prevfilehash", "prevattrhash", "new_fh", "new_ah"]
-    grouped = c.groupBy("fileuid").agg(F.array_sort(F.collect_set(F.struct(*fields))).alias("cmds"))
-    st = files.select("fileuid", F.lit(True).alias("ex"), F.col("isdeleted").alias("del"),
+    c = c.withColumn("key", F.col("fileuid"))
+    st = files.select(F.col("fileuid").alias("key"), F.lit(True).alias("ex"), F.col("isdeleted").alias("del"),
                       F.col("filehash").alias("fh"), F.col("attrhash").alias("ah"))
-    j = grouped.join(st, "fileuid", "left")
-    init = F.struct(F.coalesce("ex", F.lit(False)).alias("ex"), F.coalesce("del", F.lit(False)).alias("del"),
-                    F.col("fh").alias("fh"), F.col("ah").alias("ah"), F.lit("").alias("codes"))
-
-    def guard(prev, stored, dl):
-        return F.when(prev.isNotNull(), F.coalesce(prev == stored, F.lit(False))).otherwise(stored.isNull() | dl)
-
-    def step(s, x):
-        ok = guard(x["prevfilehash"], s["fh"], s["del"]) & guard(x["prevattrhash"], s["ah"], s["del"])
-        code = F.when(~s["ex"], F.lit("1")).when(ok, F.lit("2")).otherwise(F.lit("P"))
-        take = code != "P"
-        return F.struct(F.lit(True).alias("ex"), F.when(take, F.lit(False)).otherwise(s["del"]).alias("del"),
-                        F.when(take, x["new_fh"]).otherwise(s["fh"]).alias("fh"),
-                        F.when(take, x["new_ah"]).otherwise(s["ah"]).alias("ah"),
-                        F.concat(s["codes"], code).alias("codes"))
-
-    folded = j.select("fileuid", "cmds", F.aggregate("cmds", init, step)["codes"].alias("codes"))
-    codes = folded.select(F.posexplode("cmds").alias("pos", "x"), "codes").select(
-        F.col("x.seq").alias("seq"), F.substring("codes", F.col("pos") + 1, 1).alias("code"))
+    hot = c.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > segment_size).select("key")
+    if hot.limit(1).count() == 0:
+        codes = _replace_codes(st, c)
+    else:
+        from synclog.operators.ranking import block_rank
+        from synclog.operators.segments import replace_segment_entries
+        from synclog.session import materialize
+
+        cold = c.join(hot, "key", "left_anti")
+        codes = _replace_codes(st.join(cold.select("key").distinct(), "key", "left_semi"), cold)
+        hc = block_rank(c.join(hot, "key", "left_semi"), "seq", ["key"], rank_name="__rk")
+        hc = materialize(hc.withColumn("seg", F.floor((F.col("__rk") - 1) / segment_size).cast("long")).drop("__rk"))
+        entry = replace_segment_entries(hc, st.join(hot, "key", "left_semi"))
+        gkey = F.concat_ws("#", F.col("key"), F.col("seg").cast("string"))
+        codes = codes.unionByName(_replace_codes(
+            entry.select(gkey.alias("key"), "ex", "del", "fh", "ah"), hc.withColumn("key", gkey)))
     status = F.when(F.col("code") == "1", 201).when(F.col("code") == "2", 200).otherwise(412).cast("int")
     out = c.join(codes, "seq").withColumn("status", status)
     ok = F.col("status") != 412

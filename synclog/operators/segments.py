@@ -182,3 +182,93 @@ def segment_entry_states(segmented: DataFrame, start_states: DataFrame) -> DataF
           ("e0", "e_exit", "cs_keys", "cs_vals", "cs_same", "cs_default", "ah_keys", "ah_vals", "ah_same", "ah_default")],
         "isdeleted", "checksum", "attrhash")
     return sum_rows.unionByName(cat_rows).groupBy("key").applyInPandas(scan_segments, ENTRY)
+
+
+# Whole-row replace: an accepted command replaces the whole state, so a segment's effect
+# on an existing entry state is decided by the first command whose guard pair holds.
+
+REPLACE_SUMMARY = StructType([
+    StructField("key", StringType()), StructField("seg", LongType()),
+    StructField("absent_fh", StringType()), StructField("absent_ah", StringType()),
+    StructField("g_pf", ArrayType(StringType())), StructField("g_pa", ArrayType(StringType())),
+    StructField("g_fh", ArrayType(StringType())), StructField("g_ah", ArrayType(StringType())),
+])
+
+REPLACE_ENTRY = StructType([
+    StructField("key", StringType()), StructField("seg", LongType()), StructField("ex", BooleanType()),
+    StructField("del", BooleanType()), StructField("fh", StringType()), StructField("ah", StringType()),
+])
+
+
+def replace_guard(pf, pa, fh, ah, dl) -> bool:
+    gf = (pf == fh) if pf is not None else (fh is None or dl)
+    ga = (pa == ah) if pa is not None else (ah is None or dl)
+    return bool(gf and ga)
+
+
+def run_replace(rows, start, fh, ah):
+    """Concrete simulation from an accepted state (exists, not deleted)."""
+    for r in rows[start:]:
+        if replace_guard(r["prevfilehash"], r["prevattrhash"], fh, ah, False):
+            fh, ah = r["new_fh"], r["new_ah"]
+    return fh, ah
+
+
+def summarize_replace_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("seq")
+    rows = [{k: _v(v) for k, v in r.items()} for r in pdf.to_dict("records")]
+    key, seg = rows[0]["key"], int(rows[0]["seg"])
+    afh, aah = run_replace(rows, 1, rows[0]["new_fh"], rows[0]["new_ah"])
+    seen, pf, pa, efh, eah = set(), [], [], [], []
+    for k, r in enumerate(rows):
+        g = (r["prevfilehash"], r["prevattrhash"])
+        if g in seen:
+            continue
+        seen.add(g)
+        x = run_replace(rows, k + 1, r["new_fh"], r["new_ah"])
+        pf.append(g[0])
+        pa.append(g[1])
+        efh.append(x[0])
+        eah.append(x[1])
+    return pd.DataFrame([{"key": key, "seg": seg, "absent_fh": afh, "absent_ah": aah,
+                          "g_pf": pf, "g_pa": pa, "g_fh": efh, "g_ah": eah}],
+                        columns=[f.name for f in REPLACE_SUMMARY.fields])
+
+
+def scan_replace_segments(pdf: pd.DataFrame) -> pd.DataFrame:
+    cat = pdf[pdf["kind"] == "cat"]
+    key = pdf["key"].iloc[0]
+    if len(cat):
+        r = cat.iloc[0]
+        ex, dl, fh, ah = True, bool(r["del"]) if _v(r["del"]) is not None else False, _v(r["fh"]), _v(r["ah"])
+    else:
+        ex, dl, fh, ah = False, False, None, None
+    out = []
+    for s in sorted(pdf[pdf["kind"] == "sum"].to_dict("records"), key=lambda r: r["seg"]):
+        out.append({"key": key, "seg": int(s["seg"]), "ex": ex, "del": dl, "fh": fh, "ah": ah})
+        if not ex:
+            ex, dl, fh, ah = True, False, _v(s["absent_fh"]), _v(s["absent_ah"])
+            continue
+        for p1, p2, x1, x2 in zip(s["g_pf"], s["g_pa"], s["g_fh"], s["g_ah"]):
+            if replace_guard(_v(p1), _v(p2), fh, ah, dl):
+                dl, fh, ah = False, _v(x1), _v(x2)
+                break
+    frame = pd.DataFrame(out, columns=[f.name for f in REPLACE_ENTRY.fields])
+    frame["seg"] = pd.array(frame["seg"].tolist(), dtype="Int64")
+    for b in ("ex", "del"):
+        frame[b] = pd.array(frame[b].tolist(), dtype="boolean")
+    return frame
+
+
+def replace_segment_entries(segmented: DataFrame, start_states: DataFrame) -> DataFrame:
+    """(key, seg, ex, del, fh, ah) at the start of every segment of the hot files."""
+    cols = ["key", "seg", "seq", "prevfilehash", "prevattrhash", "new_fh", "new_ah"]
+    sums = segmented.select(*cols).groupBy("key", "seg").applyInPandas(summarize_replace_segment, REPLACE_SUMMARY)
+    sum_rows = sums.select(F.lit("sum").alias("kind"), "*", F.lit(None).cast("boolean").alias("del"),
+                           F.lit(None).cast("string").alias("fh"), F.lit(None).cast("string").alias("ah"))
+    cat_rows = start_states.select(
+        F.lit("cat").alias("kind"), "key", F.lit(None).cast("long").alias("seg"),
+        *[F.lit(None).cast(REPLACE_SUMMARY[f].dataType).alias(f) for f in
+          ("absent_fh", "absent_ah", "g_pf", "g_pa", "g_fh", "g_ah")],
+        "del", "fh", "ah")
+    return sum_rows.unionByName(cat_rows).groupBy("key").applyInPandas(scan_replace_segments, REPLACE_ENTRY)

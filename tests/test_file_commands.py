@@ -173,3 +173,30 @@ def test_attr_hash_sql_function(spark):
 
     register_sql_functions(spark)
     assert spark.sql("SELECT attr_hash('{}') AS h").first()["h"] == A0
+
+
+def test_guarded_replace_segments_match_single_pass(spark):
+    from synclog.operators.legacy import file_replace_guarded
+
+    h = [sha(bytes([i])) for i in range(4)]
+    files = spark.createDataFrame(
+        [(F1, ACC, False, False, False, 0, h[0], "{}", A0, 1, None, None, 1, False, [h[0]])],
+        "fileuid string, accountuid string, isdir boolean, islink boolean, isdeleted boolean, filesize long, "
+        "filehash string, userattr string, attrhash string, changetime long, modifytime long, accesstime long, "
+        "createtime long, ishidden boolean, fileblocks array<string>")
+    # Made-up replace requests racing on one file, with stale and missing previous hashes.
+    guards = [(h[0], A0), (h[0], A0), (h[1], A1), (None, None), (h[1], sha(b"{}")), (h[2], A0), (h[1], A0)]
+    rows = []
+    for i, (pf, pa) in enumerate(guards * 3):
+        rows.append((i + 1, 10 * (i + 1), F1, ACC, None, None, None, h[(i % 3) + 1], '{"k":1}' if i % 2 else None,
+                     None, None, None, None, pf, pa))
+    rows.append((100, 1000, "f2f2f2f2-0000-4000-8000-000000000002", ACC, None, None, None, None, None,
+                 None, None, None, None, None, None))
+    cmds = spark.createDataFrame(rows, "seq long, request_time long, fileuid string, accountuid string, isdir boolean, "
+                                       "islink boolean, filesize long, filehash string, userattr string, changetime long, "
+                                       "modifytime long, accesstime long, createtime long, prevfilehash string, prevattrhash string")
+    one = {r["seq"]: tuple(r) for r in file_replace_guarded(files, cmds).collect()}
+    statuses = sorted({v[2] for v in one.values()})
+    assert statuses == [200, 201, 412]
+    for k in (5, 2, 1):
+        assert {r["seq"]: tuple(r) for r in file_replace_guarded(files, cmds, segment_size=k).collect()} == one
