@@ -32,12 +32,6 @@ def is_lower_uuid(c) -> Column:
     return F.coalesce(c.rlike(LOWER_UUID_PATTERN), F.lit(False))
 
 
-def uuid_key(c) -> Column:
-    """The lower-cased id when the text is uuid text, else null."""
-    c = _col(c)
-    return F.when(is_uuid(c), F.lower(c))
-
-
 def is_hash64(c) -> Column:
     c = _col(c)
     return F.coalesce(c.rlike(HASH_PATTERN), F.lit(False))

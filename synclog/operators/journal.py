@@ -22,12 +22,6 @@ FileList = Optional[Union[Iterable[str], DataFrame]]
 _UUID_TEXT = re.compile(r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}")
 
 
-class InvalidRequest(ValueError):
-    """A sync request that the service refuses with status 422."""
-
-    status = 422
-
-
 def _is_uuid_text(v) -> bool:
     return v is not None and _UUID_TEXT.fullmatch(v) is not None
 

@@ -114,9 +114,9 @@ def completed_objects(events: DataFrame, parts: DataFrame, min_part_bytes: int =
     return last.join(objs, "seq").select("name", "seq", "event_time", "data")
 
 
-def multipart_abort(events: DataFrame, parts: DataFrame) -> DataFrame:
+def multipart_abort(events: DataFrame, parts: DataFrame, min_part_bytes: int = DEFAULT_MIN_PART_BYTES) -> DataFrame:
     """One row per abort: status and how many distinct part numbers it drops."""
-    replay = replay_uploads(events, parts)
+    replay = replay_uploads(events, parts, min_part_bytes)
     ab = replay.filter(F.col("action") == "abort")
     counts = parts.groupBy("uploadid").agg(F.countDistinct("part").alias("n"))
     j = ab.join(counts, "uploadid", "left")
@@ -124,9 +124,9 @@ def multipart_abort(events: DataFrame, parts: DataFrame) -> DataFrame:
     return j.select("seq", "uploadid", "status", dropped.cast("long").alias("parts_dropped"))
 
 
-def aborted_parts_removed(events: DataFrame, parts: DataFrame) -> DataFrame:
+def aborted_parts_removed(events: DataFrame, parts: DataFrame, min_part_bytes: int = DEFAULT_MIN_PART_BYTES) -> DataFrame:
     """The part store without the parts of successfully aborted uploads."""
-    replay = replay_uploads(events, parts)
+    replay = replay_uploads(events, parts, min_part_bytes)
     gone = replay.filter((F.col("action") == "abort") & (F.col("status") == 200)).select("uploadid").distinct()
     return parts.join(gone, "uploadid", "left_anti")
 

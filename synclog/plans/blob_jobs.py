@@ -34,7 +34,7 @@ def multipart_complete(spark, d):
 
 
 def multipart_abort(spark, d):
-    return M.multipart_abort(_ev(spark, d), _parts(spark, d))
+    return M.multipart_abort(_ev(spark, d), _parts(spark, d), REPLAY_MIN_PART_BYTES)
 
 
 def multipart_incomplete(spark, d):

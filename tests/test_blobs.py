@@ -57,6 +57,11 @@ def test_replay_statuses(spark):
     assert small[7] == 400
     status = {r["uploadid"]: r["state"] for r in M.upload_session_status(ev, parts, 256).collect()}
     assert status == {U: "completed", "u-none": "unknown"}
+    assert M.aborted_parts_removed(ev, parts, 256).count() == 3
+    assert M.aborted_parts_removed(ev, parts).count() == 0
+    ev2 = _events(spark, [(1, 1, U, "obj", "start", 2, None), (2, 2, U, "obj", "abort", None, None)])
+    assert M.aborted_parts_removed(ev2, parts).count() == 0
+    assert {r["seq"]: r["parts_dropped"] for r in M.multipart_abort(ev2, parts).collect()} == {2: 2}
 
 
 def test_object_put_last_write_wins(spark):

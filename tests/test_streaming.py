@@ -44,6 +44,8 @@ def test_command_stream_equals_batch_across_restart(spark, sf001):
     a = {r["fileuid"]: tuple(r) for r in SC.stream_catalog(spark, state).collect()}
     b = {r["fileuid"]: tuple(r) for r in batch.snapshot.collect()}
     assert a == b
+    streamed_ids = sorted(r["journalid"] for r in SC.stream_journal(spark, state).collect())
+    assert streamed_ids == sorted(v[1] for v in streamed.values() if v[1] is not None)
 
 
 def test_follow_equals_latest_per_file(spark, sf001):
