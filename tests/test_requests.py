@@ -1,5 +1,10 @@
 """Decoding raw requests."""
 
+import pytest
+from conftest import duck_rows, same_rows
+
+from synclog.plans import ingest_jobs
+from synclog.plans.reference_sql import statement
 from synclog.schemas import RAW_REQUESTS
 from synclog.sources.requests import file_command_ingest, request_decode
 
@@ -33,3 +38,9 @@ def test_decode_routes_and_bodies(spark):
     assert set(typed) == {1, 2, 5}
     assert typed[1]["isdir"] is True and typed[1]["request_time"] == 1767225601 and typed[1]["status"] is None
     assert typed[2]["filesize"] == 12 and typed[5]["status"] == 400 and typed[5]["errors"] == ["body"]
+
+
+@pytest.mark.parametrize("name", ["request_decode", "file_command_ingest"])
+def test_jobs_match_sql(spark, sf001, odd, name):
+    for d in (sf001, odd):
+        assert same_rows(getattr(ingest_jobs, name)(spark, d).collect(), duck_rows(d, statement(name)))
