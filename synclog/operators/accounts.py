@@ -42,7 +42,9 @@ def account_components(registry: DataFrame, cmds: DataFrame) -> DataFrame:
 
     Only emails that two or more accounts hold or ask for can connect accounts, so the
     label propagation runs over those edges alone; every other account is its own
-    component.  Each round pulls the smallest label through every contested email.
+    component.  Each round pulls the smallest label through every contested email and
+    then jumps each label to its own label's label, so a long chain of accounts linked by
+    emails converges in a number of rounds logarithmic in its length.
     """
     edges = _edges(registry, cmds)
     contested = edges.groupBy("e").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("e")
@@ -51,8 +53,11 @@ def account_components(registry: DataFrame, cmds: DataFrame) -> DataFrame:
     for _ in range(MAX_LABEL_ROUNDS):
         by_email = shared.join(label, "a").groupBy("e").agg(F.min("comp").alias("ec"))
         pulled = shared.join(by_email, "e").groupBy("a").agg(F.min("ec").alias("nc"))
-        nxt = label.join(pulled, "a", "left").select(
+        pulled_label = label.join(pulled, "a", "left").select(
             "a", F.least(F.col("comp"), F.coalesce(F.col("nc"), F.col("comp"))).alias("comp"), F.col("comp").alias("old"))
+        hop = pulled_label.select(F.col("a").alias("via"), F.col("comp").alias("jc"))
+        nxt = pulled_label.join(hop, pulled_label["comp"] == hop["via"], "left").select(
+            "a", F.least(F.col("comp"), F.coalesce(F.col("jc"), F.col("comp"))).alias("comp"), "old")
         nxt = materialize(nxt)
         changed = nxt.filter(F.col("comp") != F.col("old")).limit(1).count()
         label = nxt.drop("old")

@@ -68,3 +68,16 @@ def test_jobs_match_sql(spark, sf001, name):
 def test_odd_content_names_compare_exactly(spark, odd):
     got = registry_jobs.content_command_apply(spark, odd).collect()
     assert same_rows(got, duck_rows(odd, statement("content_command_apply")))
+
+
+def test_components_follow_long_email_chains(spark):
+    from synclog.operators.accounts import account_components
+
+    # Made-up chain: account i holds email i and asks for email i+1.
+    n = 40
+    ids = [f"{i:08x}-0000-4000-8000-000000000000" for i in range(n)]
+    reg = spark.createDataFrame([(ids[i], "r", f"e{i}", "n", "p", False, None, None, 1) for i in range(n)], ACCOUNT)
+    cmds = spark.createDataFrame([acmd(i + 1, "update", ids[i], ["email"], email=f"e{i + 1}") for i in range(n - 1)],
+                                 ACCOUNT_COMMANDS)
+    comps = {r["a"]: r["comp"] for r in account_components(reg, cmds).collect()}
+    assert set(comps.values()) == {ids[0]}
