@@ -129,3 +129,28 @@ def test_reference_audit_matches_sql(spark, sf001, odd):
 
     for d in (sf001, odd):
         assert same_rows(ingest_jobs.reference_audit_job(spark, d).collect(), duck_rows(d, statement("reference_audit")))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_use_top_k_partial_aggregation_and_pruning(spark, sf001):
+    tail = _plan(journal_jobs.journal_tail(spark, sf001))
+    assert "TakeOrderedAndProject" in tail and "GreaterThan(journalid" in tail
+    latest = _plan(journal_jobs.journal_latest(spark, sf001))
+    assert "partial_max_by" in latest or latest.count("Aggregate") >= 2
+    decode = journal_jobs.journal_changes_decode(spark, sf001)._jdf.queryExecution().executedPlan()
+    text = decode.toString()
+    assert "PythonUDF" not in text and "BatchEvalPython" not in text
+    scan = _plan(journal_jobs.journal_high_water(spark, sf001))
+    assert "ReadSchema: struct<journalid:bigint,fileuid:string>" in scan or "struct<journalid:bigint,fileuid:string>" in scan
+
+
+def test_audit_and_lookup_plans_have_no_nested_loops(spark, sf001):
+    from synclog.plans import file_jobs, ingest_jobs, registry_jobs
+
+    for df in (ingest_jobs.reference_audit_job(spark, sf001), file_jobs.file_lookup(spark, sf001),
+               registry_jobs.content_exists(spark, sf001), file_jobs.file_command_validate(spark, sf001)):
+        text = _plan(df)
+        assert "NestedLoop" not in text and "Cartesian" not in text and "BatchEvalPython" not in text
