@@ -37,24 +37,38 @@ def is_hash64(c) -> Column:
     return F.coalesce(c.rlike(HASH_PATTERN), F.lit(False))
 
 
-def is_json_container(c) -> Column:
-    """True when the whole text is one JSON object or array (surrounding whitespace allowed).
+# Strict JSON: no single quotes, bare names, comments, NaN, leading zeros, stray
+# backslash escapes or raw control characters.  Duplicate object keys are allowed.
+STRICT_JSON = {
+    "allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowComments": "false",
+    "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false",
+    "allowBackslashEscapingAnyCharacter": "false", "allowUnquotedControlChars": "false",
+}
+
+
+def _whole_json_value(c: Column, openers) -> Column:
+    """True when the whole text is one JSON value starting with one of ``openers``.
 
     Spark's JSON parsers stop after the first complete value, so ``{} x`` or ``{},1``
-    would pass a plain parse.  The text is therefore wrapped as ``[<text>,"<md5>"]``:
-    only when it is exactly one value does element 1 come back as its own digest,
-    which the text cannot contain.  Scalars are then rejected by the first
-    non-blank character.
+    would pass a plain parse.  The text is therefore parsed as ``[<text>,"<md5>"]``:
+    only when it is exactly one value does the array have two elements, the second
+    being the text's own digest, which the text cannot contain.  Scalars are rejected
+    by the first non-blank character.
     """
-    c = _col(c)
     tag = F.md5(c)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), tag, F.lit('"]')))
-    second = F.try_variant_get(wrapped, "$[1]", "string")
+    arr = F.from_json(F.concat(F.lit("["), c, F.lit(',"'), tag, F.lit('"]')), "array<string>", STRICT_JSON)
     first_char = F.substring(F.ltrim(c, F.lit(" \t\n\r")), 1, 1)
-    return F.coalesce(
-        (second == tag) & first_char.isin("{", "["),
-        F.lit(False),
-    )
+    return F.coalesce((F.size(arr) == 2) & (F.element_at(arr, 2) == tag) & first_char.isin(*openers), F.lit(False))
+
+
+def is_json_container(c) -> Column:
+    """True when the whole text is one JSON object or array (surrounding whitespace allowed)."""
+    return _whole_json_value(_col(c), ("{", "["))
+
+
+def is_json_object(c) -> Column:
+    """True when the whole text is one JSON object."""
+    return _whole_json_value(_col(c), ("{",))
 
 
 def upper_sha256(c) -> Column:

@@ -9,7 +9,7 @@ JSON is parsed by Spark, form bodies are split and percent-decoded with ``try_ur
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from synclog.operators.journal import parse_json_object
+from synclog.functions.checks import STRICT_JSON, is_json_object
 from synclog.schemas import ACCOUNT_COLUMNS, PUBLIC_FILE_COLUMNS
 
 FILE_KEYS = ["fileuid", "accountuid", "deviceuid"] + [c for c in PUBLIC_FILE_COLUMNS if c not in ("fileuid", "accountuid")]
@@ -57,8 +57,8 @@ def _accepted_keys(op: Column) -> Column:
 
 def _json_pairs(body: Column) -> Column:
     """Array of (k, v) from a JSON object body, or null when it is not exactly one object."""
-    ok = parse_json_object(body).isNotNull()
-    m = F.from_json(body, "map<string,string>")
+    ok = is_json_object(body)
+    m = F.from_json(body, "map<string,string>", STRICT_JSON)
     entries = F.map_entries(m)
     raw_null = F.lit("null")
     pairs = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), F.coalesce(e["value"], raw_null).alias("v")))

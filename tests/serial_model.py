@@ -28,11 +28,18 @@ def is_uuid(v):
     return v is not None and UUID.fullmatch(v) is not None
 
 
+def _strict_loads(v):
+    def reject(token):
+        raise ValueError(token)
+
+    return json.loads(v, parse_constant=reject)
+
+
 def is_json_container(v):
     if v is None:
         return False
     try:
-        parsed = json.loads(v)
+        parsed = _strict_loads(v)
     except ValueError:
         return False
     return isinstance(parsed, (dict, list)) and v.lstrip(" \t\n\r")[:1] in ("{", "[")
@@ -263,7 +270,7 @@ def decode_request(route, content_type, body):
     pairs = None
     if ctype == "application/json":
         try:
-            obj = json.loads(body)
+            obj = _strict_loads(body)
             if isinstance(obj, dict) and body.lstrip(" \t\n\r")[:1] == "{":
                 pairs = [(k, v if isinstance(v, str) else json.dumps(v, separators=(",", ":"), ensure_ascii=False))
                          for k, v in obj.items()]

@@ -89,6 +89,9 @@ def test_validation_reports_every_field(spark):
         cmd(5, "delete", checksum="not-a-hash"),
         cmd(6, "create", userattr="[1, 2]", fileuid=F1.upper()),
         cmd(7, "create", userattr="12"),
+        cmd(8, "create", userattr='{"a":1,"a":2}'),
+        cmd(9, "create", userattr='{"a":NaN}'),
+        cmd(10, "create", userattr=' [{"a": "\u00e9"}] '),
     ]
     out = {r["seq"]: r for r in validate_file_commands(spark.createDataFrame(rows, FILE_COMMANDS)).collect()}
     assert out[1]["errors"] == ["checksum", "deviceuid", "filesize", "fileuid", "ifmatch"]
@@ -97,6 +100,7 @@ def test_validation_reports_every_field(spark):
     assert out[5]["errors"] == [] and out[5]["status"] is None
     assert out[6]["errors"] == []
     assert out[7]["errors"] == ["userattr"]
+    assert out[8]["errors"] == [] and out[9]["errors"] == ["userattr"] and out[10]["errors"] == []
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
