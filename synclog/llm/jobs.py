@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclog.llm import bpe, fingerprints, language, mixing
+from synclog.llm import bpe, fingerprints, language, mixing, neardup, vectors
 from synclog.sources.tables import table_path
 
 
@@ -55,3 +55,13 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likeness of every document's fingerprint to those of an edited copy and of the next document."""
     return fingerprints.compare_with_edits(documents(spark, tables_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % shared five-word runs."""
+    return neardup.near_duplicates(documents(spark, tables_dir))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors linked by a cosine of at least 0.98."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
