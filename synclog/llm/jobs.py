@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclog.llm import bpe, fingerprints, language, mixing, neardup, vectors
+from synclog.llm import bpe, fingerprints, language, mixing, neardup, substrings, vectors
 from synclog.sources.tables import table_path
 
 
@@ -65,3 +65,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equally labelled vectors linked by a cosine of at least 0.98."""
     return vectors.near_duplicate_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 13 words or more that an earlier one has."""
+    kept = substrings.remove_repeats(documents(spark, tables_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
