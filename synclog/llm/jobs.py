@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclog.llm import bpe, fingerprints, language, mixing, neardup, substrings, vectors
+from synclog.llm import bpe, fingerprints, language, mixing, neardup, substrings, toxicity, vectors
 from synclog.sources.tables import table_path
 
 
@@ -71,3 +71,12 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document without the passages of 13 words or more that an earlier one has."""
     kept = substrings.remove_repeats(documents(spark, tables_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; one in four is held out from training."""
+    docs, apart = documents(spark, tables_dir), held_out(4, 2)
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    found = toxicity.toxicity("text", toxicity.train(docs, labels.filter(~apart)))
+    scored = docs.select("doc_id", apart.alias("held_out"), found.alias("found"))
+    return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.spans")
