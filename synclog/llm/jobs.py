@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclog.llm import bpe, fingerprints, language, mixing, neardup, substrings, toxicity, vectors
+from synclog.llm import bpe, fingerprints, language, mixing, neardup, secrets, substrings, toxicity, vectors
 from synclog.sources.tables import table_path
 
 
@@ -43,7 +43,8 @@ def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes that weighs sources 5, 2, 1 in turn."""
     mixed = mixing.mix(documents(spark, tables_dir))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+    taken = (F.col("mix.copies") * F.col("mix.size")).alias("taken")
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken, "source", "mix.copies")
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +81,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = toxicity.toxicity("text", toxicity.train(docs, labels.filter(~apart)))
     scored = docs.select("doc_id", apart.alias("held_out"), found.alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"), "found.spans")
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts per fixed pattern, and all spans with what the network adds."""
+    docs = documents(spark, tables_dir)
+    found = docs.select("doc_id", secrets.secret_spans("text", secrets.train(docs)).alias("found"))
+    of_kind = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    fixed = F.filter("found", lambda s: s["kind"] != "learned")
+    return found.select("doc_id", *map(of_kind, secrets.KINDS[:3]), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

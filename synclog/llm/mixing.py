@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from synclog.llm.words import WORD
+from synclog.session import materialize
 
 BLOCK_ROWS = 50_000
 
@@ -51,27 +52,46 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, max_epo
     return settled.select("source", "source_size", target.alias("target"))
 
 
-def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
-    """(doc_id, source, size, source_size, target, copies): how often the mix takes each document.
+def _place(seed: int) -> Column:
+    """A document's place in the seeded random order of its source."""
+    return F.xxhash64(F.lit(seed), "doc_id", word_count())
+
+
+def source_plan(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+    """(source, source_size, target, whole, cut): one row per source of ``docs`` (doc_id, text, source).
 
-    ``docs`` needs doc_id, text and source.  Rows with the same doc_id are separate documents
-    that get the same place in the random order unless their texts differ in size.  An empty
-    table gives an empty mix.
+    The mix takes every document of a source ``whole`` times, and once more those whose place is at
+    most ``cut`` (null: none).
     """
-    rows = docs.select("doc_id", "source", word_count().alias("size"))
-    order = F.xxhash64(F.lit(seed), "doc_id", "size")
+    rows = docs.select("source", word_count().alias("size"), _place(seed).alias("place"))
     blocks = max(1, docs.count() // BLOCK_ROWS)
-    rows = rows.withColumn("order", order).withColumn("block", F.floor((F.col("order") / 2.0**64 + 0.5) * blocks))
+    rows = materialize(rows.withColumn("block", F.floor((F.col("place") / 2.0**64 + 0.5) * blocks)))
     per_block = rows.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     targets = source_targets(per_block.groupBy("source").agg(F.sum("block_size").alias("source_size")), list(weights), share, max_epochs)
-    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_block.select(
-        F.col("source").alias("of_source"), F.col("block").alias("of_block"), F.coalesce(F.sum("block_size").over(earlier), F.lit(0)).alias("start"))
-    plan = starts.join(targets, F.col("of_source").eqNullSafe(F.col("source"))).drop("source")
-    placed = rows.join(plan, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("block") == F.col("of_block")))
-    so_far = Window.partitionBy("source", "block").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    # A document is taken once more if its middle lies before the cut, which rounds to the nearer side.
-    middle = F.col("start") + F.sum("size").over(so_far) - F.col("size") / 2.0
-    once_more = middle < (rate - F.floor(rate)) * F.col("source_size")
-    return placed.select("doc_id", "source", "size", "source_size", "target", (F.floor(rate) + once_more.cast("long")).alias("copies"))
+    targets = materialize(targets.withColumn("whole", F.floor(rate)).withColumn("wanted", (rate - F.floor(rate)) * F.col("source_size")))
+    # Only the block that the wanted size ends in has to be put in order.
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_block.select(F.col("source").alias("of"), F.col("block").alias("at"), "block_size", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)).alias("start"))
+    last = starts.join(targets.select("source", "wanted"), F.col("of").eqNullSafe(F.col("source"))).filter(
+        (F.col("wanted") > 0) & (F.col("start") <= F.col("wanted")) & (F.col("wanted") < F.col("start") + F.col("block_size"))).drop("source")
+    inside = rows.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at")))
+    so_far = F.sum("size").over(Window.partitionBy("source").orderBy("place"))
+    # A document is taken if its middle lies before the wanted size, which rounds to the nearer side.
+    taken = inside.withColumn("middle", F.col("start") + so_far - F.col("size") / 2.0)
+    cuts = taken.groupBy(F.col("source").alias("of")).agg(
+        # Every place of earlier blocks is smaller.
+        F.coalesce(F.max(F.when(F.col("middle") < F.col("wanted"), F.col("place"))), F.min("place") - 1).alias("cut"))
+    return targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "source_size", "target", "whole", "cut")
+
+
+def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, source) with a struct column ``mix``: size, source_size, target, copies.
+
+    ``copies`` says how often the mix takes the row.  Null texts have size 0.  Equal rows have
+    the same place and are taken alike.  An empty table gives an empty mix.
+    """
+    plan = source_plan(docs, weights, share, max_epochs, seed).select(F.struct("*").alias("plan"))
+    once_more = F.coalesce(_place(seed) <= F.col("plan.cut"), F.lit(False)).cast("long")
+    mixed = F.struct(word_count().alias("size"), "plan.source_size", "plan.target", (F.col("plan.whole") + once_more).alias("copies"))
+    return docs.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))).withColumn("mix", mixed).drop("plan")

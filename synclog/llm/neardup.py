@@ -5,7 +5,7 @@ linked when the Jaccard similarity of their sets reaches the threshold.
 
 1. Documents with the same word sequence form a class; one member stands for all.
 2. Each set gets the minima of many universal hash functions, cut into bands.  Two sets that
-   reach the threshold agree in some band except with a probability of about one in a million.
+   are 80 % alike miss each other in all bands once in 30,000 times, at 85 % once in 20 million.
 3. Classes that agree in a band are gathered into groups (connected components of the
    agreement), so every set is sent to its group once and not once per band.
 4. Within a group, links are confirmed on the full sets.  A large group is cut into blocks of
@@ -26,7 +26,7 @@ from synclog.llm.words import shingle_hashes, word_hashes, words_of
 from synclog.session import materialize
 
 SHINGLE = 5
-BANDS, ROWS = 36, 8
+BANDS, ROWS = 44, 7
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCS = 4_000
 _UPPER = {c: c + 32 for c in range(65, 91)}
