@@ -10,6 +10,7 @@ Encoding is row-wise: no row leaves its partition, and any row can be recomputed
 Null texts are encoded as empty texts.
 """
 
+import gc
 import json
 import re
 import unicodedata
@@ -149,7 +150,10 @@ class ByteBpe:
         return out
 
     def _words_of(self, chunk: str) -> list[str]:
-        if self.unsettled.search(chunk):
+        settled = chunk.isascii() or not self.unsettled.search(chunk)
+        if settled and chunk[0] == " " and chunk[1:].isalpha():
+            return [chunk]
+        if not settled:
             from tokenizers.pre_tokenizers import ByteLevel
 
             pieces = ByteLevel(add_prefix_space=False, use_regex=True).pre_tokenize_str(chunk)
@@ -157,11 +161,17 @@ class ByteBpe:
         return self.words.findall(chunk)
 
     def _learn(self, chunks: set[str]) -> None:
-        """Encode new chunks; their distinct new words go through the trie together."""
+        """Encode new chunks; their distinct new words go through the trie together.
+
+        What is cached forms no cycles, so the garbage collector is kept from walking it again and again.
+        """
+        gc.disable()
         words = {c: self._words_of(c) for c in chunks}
         known = self.encode_words([*{w for ws in words.values() for w in ws}])
         for chunk, ws in words.items():
             self.cache[chunk] = b"".join(map(known.__getitem__, ws))
+        gc.freeze()
+        gc.enable()
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text.  A chunk is a run of spaces and what follows up to the next space."""
