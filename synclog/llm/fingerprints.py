@@ -86,7 +86,7 @@ def in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
     """
     ids = docs.select("doc_id")
     cuts = ids.na.drop().approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
-    splits = [float("-inf"), *sorted({-c for c in cuts}), float("inf")]
+    splits = [float("-inf"), *(sorted({-c for c in cuts}) or [0.0]), float("inf")]
     # A null id goes to the last range.
     rows = docs.withColumn("rank", F.coalesce(-F.col("doc_id").cast("double"), F.lit(float("inf"))))
     rows = Bucketizer(splits=splits, inputCol="rank", outputCol="range").transform(rows).withColumn("range", F.col("range").cast("int"))

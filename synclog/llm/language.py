@@ -137,7 +137,9 @@ def fit(pieces: list[str], word_counts: pd.DataFrame, rounds: int = 4) -> Langua
     if not len(word_counts):
         return None
     table = word_counts.pivot_table(index="word", columns="lang", values="n", aggfunc="sum", fill_value=0)
-    trie = PieceTrie(pieces)
+    # Letters that no training word has would only widen the table; they count as stray.
+    letters = set().union(*table.index) | {WORD_START}
+    trie = PieceTrie([p for p in pieces if letters.issuperset(p)])
     # Any single letter may stand alone, also one that is no piece or not in the vocabulary at all.
     least = np.zeros((len(trie.next), 1))
     least[trie.next[1]] = STRAY_LETTER
