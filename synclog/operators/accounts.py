@@ -5,15 +5,16 @@ touches, so two accounts interact only through an email.  Accounts are grouped i
 connected components of the "account holds or asks for email" graph by label
 propagation (joins and aggregates, a few rounds).  Components are independent: Spark
 shuffles the commands and registry rows by component, and each component's commands are
-applied in seq order by a small per-command rule inside ``applyInPandas``.
+applied in seq order by a small per-command rule inside ``applyInArrow``.
 """
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from synclog.functions.checks import is_uuid
@@ -27,7 +28,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 INSERT_FIELDS = ("rootfileuid", "email", "displayname", "password")
 NON_KEY = [c for c in ACCOUNT_COLUMNS if c != "accountuid"]
 NULLABLE = ("logintime", "changetime")
-MAX_LABEL_ROUNDS = 64
 
 
 def _edges(registry: DataFrame, cmds: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def account_components(registry: DataFrame, cmds: DataFrame) -> DataFrame:
     contested = edges.groupBy("e").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("e")
     shared = materialize(edges.join(contested, "e", "left_semi"))
     label = shared.select("a").distinct().withColumn("comp", F.col("a"))
-    for _ in range(MAX_LABEL_ROUNDS):
+    while True:
         by_email = shared.join(label, "a").groupBy("e").agg(F.min("comp").alias("ec"))
         pulled = shared.join(by_email, "e").groupBy("a").agg(F.min("ec").alias("nc"))
         pulled_label = label.join(pulled, "a", "left").select(
@@ -75,37 +75,31 @@ _OUT = StructType([
 ])
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
-
-
-def _apply_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+def _apply_bucket(table: pa.Table) -> pa.Table:
     """Apply every component packed into this bucket, one component at a time."""
-    frames = [_apply_component(part) for _, part in pdf.groupby("comp", sort=False)]
-    if not frames:
-        return _typed_frame([])
-    return pd.concat(frames, ignore_index=True)
-
+    components = {}
+    for row in table.to_pylist():
+        components.setdefault(row["comp"], []).append(row)
+    out = [r for rows in components.values() for r in _apply_component(rows)]
+    return pa.Table.from_pylist(out, schema=to_arrow_schema(_OUT))
 
-def _typed_frame(out) -> pd.DataFrame:
-    return _typed_frame(out)
 
-
-def _apply_component(pdf: pd.DataFrame) -> pd.DataFrame:
+def _apply_component(rows: list) -> list:
     """Apply one component's commands in seq order; emit statuses and final rows."""
     accounts, owner = {}, {}
-    for r in pdf[pdf["kind"] == "reg"].to_dict("records"):
-        row = {c: _none(r[c]) for c in ACCOUNT_COLUMNS}
-        key = row["accountuid"].lower()
-        accounts[key] = row
-        if row["email"] is not None:
-            owner[row["email"]] = key
+    for r in rows:
+        if r["kind"] == "reg":
+            row = {c: r[c] for c in ACCOUNT_COLUMNS}
+            key = row["accountuid"].lower()
+            accounts[key] = row
+            if row["email"] is not None:
+                owner[row["email"]] = key
     out = []
-    cmds = pdf[pdf["kind"] == "cmd"].sort_values("seq").to_dict("records")
+    cmds = sorted((r for r in rows if r["kind"] == "cmd"), key=lambda r: r["seq"])
     for c in cmds:
         key = c["accountuid"].lower()
         sup = set(c["supplied"]) if c["supplied"] is not None else set()
-        vals = {f: _none(c[f]) for f in NON_KEY}
+        vals = {f: c[f] for f in NON_KEY}
         op, now = c["op"], c["request_time"]
         cur = accounts.get(key)
         status, new = 200, None
@@ -113,7 +107,7 @@ def _apply_component(pdf: pd.DataFrame) -> pd.DataFrame:
             status = 422
         elif op == "update" and not (sup & set(NON_KEY)):
             status = 422
-        elif cur is None and op in ("insert", "upsert") and not set(INSERT_FIELDS) <= sup:
+        elif (op == "insert" or (cur is None and op == "upsert")) and not set(INSERT_FIELDS) <= sup:
             status = 422
         elif cur is not None and op == "insert":
             status = 200
@@ -145,15 +139,7 @@ def _apply_component(pdf: pd.DataFrame) -> pd.DataFrame:
         out.append({"kind": "status", "seq": c["seq"], "status": status, "changed": changed})
     for row in accounts.values():
         out.append({"kind": "row", "seq": None, "status": None, "changed": None, **row})
-    frame = pd.DataFrame(out, columns=[f.name for f in _OUT.fields])
-    for f in _OUT.fields:
-        if isinstance(f.dataType, (LongType, IntegerType)):
-            frame[f.name] = pd.array(frame[f.name].tolist(), dtype="Int64")
-        elif isinstance(f.dataType, BooleanType):
-            frame[f.name] = pd.array(frame[f.name].tolist(), dtype="boolean")
-        else:
-            frame[f.name] = frame[f.name].astype(object).where(frame[f.name].notna(), None)
-    return frame
+    return out
 
 
 def apply_account_commands(registry: DataFrame, cmds: DataFrame, bucket_count: int = None):
@@ -177,7 +163,7 @@ def apply_account_commands(registry: DataFrame, cmds: DataFrame, bucket_count: i
     # once per (mostly single-account) component; a bucket never splits a component.
     buckets = bucket_count or 4 * int(registry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     work = work.withColumn("bucket", F.pmod(F.xxhash64("comp"), F.lit(buckets)))
-    applied = materialize(work.groupBy("bucket").applyInPandas(_apply_bucket, _OUT))
+    applied = materialize(work.groupBy("bucket").applyInArrow(_apply_bucket, _OUT))
     statuses = applied.filter(F.col("kind") == "status").select("seq", "status", "changed")
     statuses = statuses.join(good.select("seq", "op"), "seq").select("seq", "op", "status", "changed")
     statuses = statuses.unionByName(bad)

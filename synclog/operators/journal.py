@@ -151,7 +151,7 @@ def parse_json_object(c: Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), tag, F.lit('"]')))
     ok = F.try_variant_get(wrapped, "$[1]", "string") == tag
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    is_obj = F.substring(F.ltrim(c), 1, 1) == "{"
+    is_obj = F.ltrim(c, F.lit(" \t\r\n")).startswith("{")
     return F.when(ok & is_obj, first)
 
 
@@ -247,14 +247,18 @@ def sync_fanout(journal: DataFrame, requests: DataFrame, tail_limit: int = TAIL_
         & ~j["__d"].eqNullSafe(by_file["deviceuid"])
         & (by_file["__ra"].isNull() | (j["__a"] == by_file["__ra"])),
     )
-    hits_a = by_acct.join(
-        j,
-        (j["__a"] == by_acct["__ra"])
-        & (j["journalid"] > by_acct["cursor"])
-        & ~j["__d"].eqNullSafe(by_acct["deviceuid"]),
-    )
+    # An account request leaves out one device only.  So its newest entries lie among the newest
+    # of each device, and the join does not grow with the length of an account's journal.
+    newest_first = Window.partitionBy("__a", "__d").orderBy(F.desc("journalid"))
+    ends = j.withColumn("__n", F.row_number().over(newest_first)).filter(F.col("__n") <= tail_limit).drop("__n")
+    packed = j.groupBy("__a", "__d", "__f").agg(F.max_by(F.struct(*[c for c in j.columns if c not in ("__a", "__d", "__f")]), "journalid").alias("e"))
+    newest = packed.select("__a", "__d", "__f", "e.*")
     cols = ["request_id", "mode", "journalid", "fileuid", "accountuid", "changes", "changetime"]
-    hits = hits_f.select(*cols).unionByName(hits_a.select(*cols))
+    hits = hits_f.select(*cols)
+    for mode, side in (("tail", ends), ("latest", newest)):
+        asked = by_acct.filter(F.col("mode") == mode)
+        passing = (F.col("__a") == F.col("__ra")) & (F.col("journalid") > F.col("cursor")) & ~F.col("__d").eqNullSafe(F.col("deviceuid"))
+        hits = hits.unionByName(asked.join(side, passing).select(*cols))
     out_cols = ["request_id", "journalid", "fileuid", "accountuid", "changes", "changetime"]
     tail = (
         hits.filter(F.col("mode") == "tail")

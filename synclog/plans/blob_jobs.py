@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from synclog.operators import multipart as M
+from synclog.plans.publish import published
 from synclog.sources import objects as O
 from synclog.sources.tables import read_table
 
@@ -33,7 +34,9 @@ def multipart_complete(spark, d):
     return M.multipart_complete(_ev(spark, d), _parts(spark, d), REPLAY_MIN_PART_BYTES)
 
 
-def multipart_abort(spark, d):
+def multipart_abort(spark, d, out=None):
+    """Status of every abort; the part store without the aborted uploads' parts is published."""
+    published(spark, {"parts": M.aborted_parts_removed(_ev(spark, d), _parts(spark, d), REPLAY_MIN_PART_BYTES)}, out)
     return M.multipart_abort(_ev(spark, d), _parts(spark, d), REPLAY_MIN_PART_BYTES)
 
 
@@ -50,10 +53,11 @@ def object_scan(spark, d):
     return O.object_scan(_objs(spark, d))
 
 
-def object_delete(spark, d):
-    """Delete the objects named by the content log's delete commands."""
+def object_delete(spark, d, out=None):
+    """Delete the objects named by the content log's delete commands and publish what is left."""
     names = read_table(spark, d, "content_commands").filter(F.col("op") == "delete").select("name")
-    return O.object_scan(O.object_delete(_objs(spark, d), names), with_data=False)
+    left = published(spark, {"objects": O.object_delete(_objs(spark, d), names)}, out)["objects"]
+    return O.object_scan(left, with_data=False)
 
 
 def _stored_after_uploads(spark, d):
@@ -61,16 +65,20 @@ def _stored_after_uploads(spark, d):
     return done, O.object_put(_objs(spark, d), done)
 
 
-def object_put(spark, d):
+def object_put(spark, d, out=None):
+    """The object store after every accepted upload, as published."""
     _, objs = _stored_after_uploads(spark, d)
+    objs = published(spark, {"objects": objs}, out)["objects"]
     return objs.select("name", F.octet_length("data").cast("long").alias("size"),
                        F.upper(F.sha2("data", 256)).alias("sha256"))
 
 
-def content_upload_flow(spark, d):
-    """Assemble accepted uploads, store them, and register each name's size."""
-    done, _ = _stored_after_uploads(spark, d)
+def content_upload_flow(spark, d, out=None):
+    """Assemble accepted uploads, publish the object store and the registry with them, and report each name."""
+    done, objs = _stored_after_uploads(spark, d)
     reg = done.select("name", F.octet_length("data").cast("long").alias("size"),
                       F.col("event_time").alias("createtime"),
                       (F.col("name") == F.upper(F.sha2("data", 256))).alias("verified"))
-    return reg
+    old = read_table(spark, d, "content_registry").join(reg.select("name"), "name", "left_anti")
+    registry = old.select("name", "size", "createtime").unionByName(reg.select("name", "size", "createtime"))
+    return published(spark, {"objects": objs, "contents": registry, "registered": reg}, out)["registered"]

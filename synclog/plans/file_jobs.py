@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from synclog.functions.payload import change_payload
 from synclog.operators import files as FO
 from synclog.operators.file_commands import ACCEPTED_STATUS, validate_file_commands
+from synclog.plans.publish import published
+from synclog.schemas import FILE_COLUMNS
 from synclog.sources.tables import read_table
 
 
@@ -16,16 +18,21 @@ def _cmds(spark, d):
     return read_table(spark, d, "file_commands")
 
 
-def file_command_batch_apply(spark, d):
-    """Status and journal id of every distinct command of the batch."""
-    outcomes, _, _ = FO.batch_statuses(_cat(spark, d), _cmds(spark, d), read_table(spark, d, "change_journal"))
-    return outcomes.select("seq", "status", "journalid")
+def file_command_batch_apply(spark, d, out=None):
+    """Status and journal id of every distinct command; the new catalog and journal entries are published with them."""
+    outcomes, batch, with_ids = FO.batch_statuses(_cat(spark, d), _cmds(spark, d), read_table(spark, d, "change_journal"))
+    stored = published(spark, {
+        "outcomes": outcomes.select("seq", "status", "journalid"),
+        "catalog": batch.snapshot.select(*FILE_COLUMNS),
+        "journal": FO.journal_entries(with_ids),
+    }, out)
+    return stored["outcomes"]
 
 
-def journal_append(spark, d):
-    """The journal entries the batch appends, numbered after the existing journal."""
+def journal_append(spark, d, out=None):
+    """The journal entries the batch appends, numbered after the existing journal, and stored beside it."""
     _, _, with_ids = FO.batch_statuses(_cat(spark, d), _cmds(spark, d), read_table(spark, d, "change_journal"))
-    return FO.journal_entries(with_ids)
+    return published(spark, {"journal": FO.journal_entries(with_ids)}, out)["journal"]
 
 
 def change_payload_job(spark, d):

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from synclog.operators import journal as J
+from synclog.plans.publish import published
 from synclog.sources.tables import read_table
 
 
@@ -69,5 +70,8 @@ def journal_changes_decode(spark, tables_dir):
     return J.journal_changes_decode(read_table(spark, tables_dir, "change_journal"))
 
 
-def sync_request_fanout(spark, tables_dir):
-    return J.sync_fanout(read_table(spark, tables_dir, "change_journal"), read_table(spark, tables_dir, "sync_requests"))
+def sync_request_fanout(spark, tables_dir, out=None):
+    """Entries for every valid request; the invalid ones are published with status 422."""
+    requests = read_table(spark, tables_dir, "sync_requests")
+    published(spark, {"refused": J.sync_request_status(requests).filter("status = 422")}, out)
+    return J.sync_fanout(read_table(spark, tables_dir, "change_journal"), requests)

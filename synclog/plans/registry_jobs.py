@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from synclog.operators import accounts as A
 from synclog.operators import content as C
+from synclog.plans.publish import published
 from synclog.sources.tables import read_table
 
 # Cutoff of the purge job: rows created after 2026-04-01 00:00:00 UTC are removed.
@@ -18,10 +19,10 @@ def _acmds(spark, d):
     return read_table(spark, d, "account_commands")
 
 
-def account_command_apply(spark, d):
-    """The account registry after the whole command log."""
-    _, final = A.apply_account_commands(_reg(spark, d), _acmds(spark, d))
-    return final
+def account_command_apply(spark, d, out=None):
+    """The account registry after the whole command log, published with every command's status."""
+    statuses, final = A.apply_account_commands(_reg(spark, d), _acmds(spark, d))
+    return published(spark, {"accounts": final, "statuses": statuses}, out)["accounts"]
 
 
 def _account_op(spark, d, op):
@@ -54,8 +55,9 @@ def _ccmds(spark, d):
     return read_table(spark, d, "content_commands")
 
 
-def content_command_apply(spark, d):
-    return C.content_apply(_creg(spark, d), _ccmds(spark, d))
+def content_command_apply(spark, d, out=None):
+    """The content registry after the whole command log, as published."""
+    return published(spark, {"contents": C.content_apply(_creg(spark, d), _ccmds(spark, d))}, out)["contents"]
 
 
 def content_upsert(spark, d):
@@ -76,5 +78,6 @@ def content_exists(spark, d):
     return C.content_exists(_creg(spark, d), _ccmds(spark, d).select("name"))
 
 
-def table_purge(spark, d):
-    return C.purge_created_after(_creg(spark, d), PURGE_CUTOFF)
+def table_purge(spark, d, out=None):
+    """The content registry without rows created after the cutoff, as published."""
+    return published(spark, {"contents": C.purge_created_after(_creg(spark, d), PURGE_CUTOFF)}, out)["contents"]

@@ -19,7 +19,7 @@ walk AS (
       CASE WHEN NOT x.uid_ok THEN 422
            WHEN x.op NOT IN ('insert', 'update', 'upsert') THEN 422
            WHEN x.op = 'update' AND NOT x.any_sup THEN 422
-           WHEN x.cur IS NULL AND x.op IN ('insert', 'upsert') AND NOT x.ins_ok THEN 422
+           WHEN (x.op = 'insert' OR (x.cur IS NULL AND x.op = 'upsert')) AND NOT x.ins_ok THEN 422
            WHEN x.cur IS NOT NULL AND x.op = 'insert' THEN 200
            WHEN x.cur IS NULL AND x.op = 'update' THEN 200
            WHEN list_contains(x.sup, 'email') AND x.holder IS NOT NULL AND x.holder <> x.k THEN 409

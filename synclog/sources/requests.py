@@ -70,7 +70,10 @@ def _form_pairs(body: Column) -> Column:
     pieces = F.filter(F.split(body, "&"), lambda p: p != "")
 
     def dec(x):
-        return F.try_url_decode(F.regexp_replace(x, r"\+", " "))
+        # Bytes that are not UTF-8 decode to the replacement character; only one that was sent may stand.
+        text = F.try_url_decode(F.regexp_replace(x, r"\+", " "))
+        sent = F.regexp_count(x, F.lit("(?i)\ufffd|%EF%BF%BD"))
+        return F.when(F.regexp_count(text, F.lit("\ufffd")) <= sent, text)
 
     pairs = F.transform(pieces, lambda p: F.struct(
         dec(F.substring_index(p, "=", 1)).alias("k"),

@@ -11,6 +11,8 @@ order across batches for the result to equal the batch job (within a batch any o
 fine).
 """
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,12 @@ def current_state(spark: SparkSession, catalog_path: str, journal_path: str, sta
 
 
 def start_command_stream(spark: SparkSession, commands_dir: str, catalog_path: str, journal_path: str,
-                         state_dir: str, checkpoint: str, file_glob: str = "*.parquet",
+                         state_dir: str, checkpoint: str, file_glob: Optional[str] = None,
                          available_now: bool = False, max_files_per_trigger: int = None):
     """Start applying the command folder as a stream; returns the StreamingQuery."""
-    reader = spark.readStream.schema(FILE_COMMANDS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(FILE_COMMANDS)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(commands_dir)

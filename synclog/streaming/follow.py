@@ -29,7 +29,7 @@ def _scope(df: DataFrame, cursor: int, accounts: Optional[Iterable[str]]) -> Dat
 
 
 def start_follow(spark: SparkSession, journal_dir: str, out_dir: str, checkpoint: str, cursor: int,
-                 accounts: Optional[Iterable[str]] = None, file_glob: str = "*.parquet",
+                 accounts: Optional[Iterable[str]] = None, file_glob: Optional[str] = None,
                  available_now: bool = False):
     """Start following the Parquet journal folder; returns the StreamingQuery.
 
@@ -39,9 +39,10 @@ def start_follow(spark: SparkSession, journal_dir: str, out_dir: str, checkpoint
     """
     if cursor is None or cursor < 0:
         raise ValueError("cursor must be an integer >= 0")
-    stream = (
-        spark.readStream.schema(JOURNAL).option("pathGlobFilter", file_glob).parquet(journal_dir)
-    )
+    reader = spark.readStream.schema(JOURNAL)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    stream = reader.parquet(journal_dir)
     scoped = _scope(stream, cursor, accounts).select(*FEED_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int):

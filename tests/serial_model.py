@@ -168,7 +168,7 @@ def apply_accounts(registry_rows, commands):
         if op == "update" and not sup & set(ACCOUNT_NON_KEY):
             out[c["seq"]] = (422, False)
             continue
-        if cur is None and op in ("insert", "upsert") and not {"rootfileuid", "email", "displayname", "password"} <= sup:
+        if (op == "insert" or (cur is None and op == "upsert")) and not {"rootfileuid", "email", "displayname", "password"} <= sup:
             out[c["seq"]] = (422, False)
             continue
         if (cur is not None and op == "insert") or (cur is None and op == "update"):
