@@ -55,7 +55,7 @@ NO_TOKEN = 1 << 31
 class ByteBpe:
     """Encoder and decoder for one tokenizer file (its JSON text)."""
 
-    def __init__(self, tokenizer_json: str, cached_words: int = 700_000):
+    def __init__(self, tokenizer_json: str, cached_words: int = 300_000):
         spec = json.loads(tokenizer_json)
         symbols = _byte_symbols()
 
@@ -170,7 +170,6 @@ class ByteBpe:
         known = self.encode_words([*{w for ws in words.values() for w in ws}])
         for chunk, ws in words.items():
             self.cache[chunk] = b"".join(map(known.__getitem__, ws))
-        gc.freeze()
         gc.enable()
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -200,7 +199,9 @@ def encode_text(text: Column | str, tokenizer_json: str) -> Column:
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = ByteBpe(tokenizer_json)
         for texts in batches:
-            yield pd.Series(list(codec.encode_batch(texts.tolist())), dtype=object)
+            # Token ids take several times the room of the text, so they leave in small batches.
+            for first in range(0, len(texts), 500):
+                yield pd.Series(list(codec.encode_batch(texts.iloc[first : first + 500].tolist())), dtype=object)
 
     return token_ids(text)
 
