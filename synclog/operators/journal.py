@@ -12,7 +12,7 @@ from typing import Iterable, Optional, Union
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from synclog.functions.checks import is_uuid
+from synclog.functions.checks import STRICT_JSON, is_json_object, is_uuid
 from synclog.operators.ranking import block_rank
 
 FEED_COLUMNS = ["journalid", "fileuid", "accountuid", "changes", "changetime"]
@@ -145,44 +145,39 @@ def file_history(journal: DataFrame, files: FileList) -> DataFrame:
     return ranked.select(*cols, F.col("rank").cast("int").alias("rank"))
 
 
-def parse_json_object(c: Column) -> Column:
-    """Variant of the whole text when it is exactly one JSON object, else null."""
-    tag = F.md5(c)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), tag, F.lit('"]')))
-    ok = F.try_variant_get(wrapped, "$[1]", "string") == tag
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    is_obj = F.ltrim(c, F.lit(" \t\r\n")).startswith("{")
-    return F.when(ok & is_obj, first)
-
-
-def _typed(v: Column, path: str, kind: str) -> Column:
-    field = F.try_variant_get(v, path, "variant")
-    t = F.schema_of_variant(field)
-    if kind == "string":
-        return F.when(t == "STRING", F.try_variant_get(field, "$", "string"))
-    if kind == "boolean":
-        return F.when(t == "BOOLEAN", F.try_variant_get(field, "$", "boolean"))
-    as_text = F.try_variant_get(field, "$", "string")
-    return (
-        F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(field, "$", "bigint"))
-        .when((t == "STRING") & as_text.rlike(r"\A[0-9]+\z"), as_text.try_cast("bigint"))
-    )
+def _text(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def _flag(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+
+
+def _whole_number(v: Column) -> Column:
+    """A JSON integer, or a string of digits."""
+    digits = F.when(_text(v).rlike(r"\A[0-9]+\z"), _text(v).try_cast("bigint"))
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.try_variant_get(v, "$", "bigint")).otherwise(digits)
+
+
+CHANGE_FIELDS = {"checksum": _text, "attrhash": _text, "isdeleted": _flag, "changetime": _whole_number,
+                 "modifytime": _whole_number, "accesstime": _whole_number, "createtime": _whole_number}
+
+
+def change_fields(changes) -> Column:
+    """The typed fields of a JSON delta, null where absent or of another type.
+
+    Text that is not one JSON object has none.  Of a repeated key the last value counts.
+    """
+    raw = F.from_json(changes, ", ".join(f"{name} variant" for name in CHANGE_FIELDS), STRICT_JSON)
+    raw = F.when(is_json_object(changes), raw)
+    return F.struct(*[typed(raw[name]).alias(name) for name, typed in CHANGE_FIELDS.items()])
 
 
 def journal_changes_decode(journal: DataFrame) -> DataFrame:
     """Typed columns from each entry's JSON delta; times may be numbers or quoted digits."""
-    v = parse_json_object(F.col("changes"))
-    return journal.select(
-        "journalid",
-        _typed(v, "$.checksum", "string").alias("checksum"),
-        _typed(v, "$.attrhash", "string").alias("attrhash"),
-        _typed(v, "$.isdeleted", "boolean").alias("isdeleted"),
-        _typed(v, "$.changetime", "bigint").alias("delta_changetime"),
-        _typed(v, "$.modifytime", "bigint").alias("modifytime"),
-        _typed(v, "$.accesstime", "bigint").alias("accesstime"),
-        _typed(v, "$.createtime", "bigint").alias("createtime"),
-        F.col("changetime").alias("entry_changetime"),
-    )
+    return journal.select("journalid", change_fields("changes").alias("c"), F.col("changetime").alias("entry_changetime")).select(
+        "journalid", "c.checksum", "c.attrhash", "c.isdeleted", F.col("c.changetime").alias("delta_changetime"),
+        "c.modifytime", "c.accesstime", "c.createtime", "entry_changetime")
 
 
 def valid_sync_requests(requests: DataFrame) -> DataFrame:
