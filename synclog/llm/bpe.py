@@ -55,7 +55,7 @@ NO_TOKEN = 1 << 31
 class ByteBpe:
     """Encoder and decoder for one tokenizer file (its JSON text)."""
 
-    def __init__(self, tokenizer_json: str, cached_words: int = 300_000):
+    def __init__(self, tokenizer_json: str, cached_words: int = 200_000):
         spec = json.loads(tokenizer_json)
         symbols = _byte_symbols()
 
@@ -116,7 +116,7 @@ class ByteBpe:
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Token ids of each word as little-endian int32 bytes."""
         vocab, longest, neighbours = self.vocab, self.longest, self.neighbours
-        if len(neighbours) > 1_000_000:
+        if len(neighbours) > 300_000:
             neighbours.clear()
         out = {}
         path = b""
@@ -174,9 +174,9 @@ class ByteBpe:
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Token ids of each text.  A chunk is a run of spaces and what follows up to the next space."""
-        for first in range(0, len(texts), 1000):
+        for first in range(0, len(texts), 250):
             split = []
-            for text in texts[first : first + 1000]:
+            for text in texts[first : first + 250]:
                 parts = self.split_special.split(text or "") if self.split_special else [text or ""]
                 split.append([c for p in parts for c in ([p] if p in self.special else self.chunks.findall(p))])
             new = {c for chunks in split for c in chunks if c not in self.cache}
@@ -200,8 +200,8 @@ def encode_text(text: Column | str, tokenizer_json: str) -> Column:
         codec = ByteBpe(tokenizer_json)
         for texts in batches:
             # Token ids take several times the room of the text, so they leave in small batches.
-            for first in range(0, len(texts), 500):
-                yield pd.Series(list(codec.encode_batch(texts.iloc[first : first + 500].tolist())), dtype=object)
+            for first in range(0, len(texts), 250):
+                yield pd.Series(list(codec.encode_batch(texts.iloc[first : first + 250].tolist())), dtype=object)
 
     return token_ids(text)
 

@@ -64,7 +64,7 @@ class PieceTrie:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(lengths, kind="stable")
         for places in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-            for part in np.array_split(places, len(places) // 20_000 + 1):
+            for part in np.array_split(places, len(places) * int(lengths[places[0]]) // 40_000 + 1 if len(places) else 1):
                 if len(part):
                     letters = [[self.letters.get(c, 0) for c in words[i]] for i in part]
                     yield part, np.array(letters, np.int32)

@@ -176,8 +176,8 @@ def secret_spans(text: Column | str, network: SecretNetwork | None) -> Column:
                 for a, b in candidates(text, spans[-1]) if text and network else ():
                     windows.append(window(text, a, b))
                     places.append((row, a, b))
-            for first in range(0, len(windows), 2000):
-                chances = network.chance(np.array(windows[first : first + 2000]))
+            for first in range(0, len(windows), 500):
+                chances = network.chance(np.array(windows[first : first + 500]))
                 for (row, a, b), chance in zip(places[first:], chances):
                     if chance >= network.threshold:
                         spans[row].append((a, b, KINDS.index("learned")))

@@ -48,7 +48,7 @@ class WordTable:
     Holds up to ``limit`` distinct words and starts afresh beyond that.
     """
 
-    def __init__(self, score: Callable[[list[str]], np.ndarray] | None, limit: int = 500_000):
+    def __init__(self, score: Callable[[list[str]], np.ndarray] | None, limit: int = 250_000):
         self.score, self.limit = score, limit
         self.place: dict[str, int] = {}
         self.values = None
@@ -65,8 +65,8 @@ class WordTable:
 
     def rows(self, texts: pd.Series, split: Callable[[str | None], list[str]]) -> Iterator[np.ndarray]:
         """For each text the rows of its words, in order."""
-        for first in range(0, len(texts), 1000):
-            words = [split(t) for t in texts.iloc[first : first + 1000]]
+        for first in range(0, len(texts), 250):
+            words = [split(t) for t in texts.iloc[first : first + 250]]
             if self.score is None:
                 yield from (np.empty((0, 1)) for _ in words)
                 continue
