@@ -87,23 +87,20 @@ def metadata_update(files: DataFrame, cmds: DataFrame):
 def metadata_upsert(metadata: DataFrame, cmds: DataFrame) -> DataFrame:
     """Upsert userdefinedattr and tags into the side table; resets update and creation dates.
 
-    ``cmds`` carry ``seq``, ``fileuid``, the two values, ``supplied`` and ``request_ts``
-    (the time of the request).  The latest command per file decides the two dates.
+    ``cmds`` carry ``seq``, ``fileuid``, the two values, ``supplied`` and ``request_time``.  The latest command per file decides the two dates.
     Commands without a file id are ignored: the side table's key cannot be null.
     """
     agg = cmds.filter(F.col("fileuid").isNotNull()).groupBy("fileuid").agg(
         _latest("userdefinedattr").alias("p_u"), F.max(F.array_contains("supplied", "userdefinedattr").cast("int")).alias("s_u"),
         _latest("tags").alias("p_t"), F.max(F.array_contains("supplied", "tags").cast("int")).alias("s_t"),
-        F.max_by("request_ts", "seq").alias("ts"))
+        F.max_by("request_time", "seq").alias("ts"))
     j = agg.join(metadata, "fileuid", "left")
     out = j.select(
         "fileuid",
         F.when(F.col("s_u") == 1, F.col("p_u")).otherwise(F.col("userdefinedattr")).alias("userdefinedattr"),
         F.when(F.col("s_t") == 1, F.col("p_t")).otherwise(F.col("tags")).alias("tags"),
         F.col("ts").alias("creationdate"),
-        "lasttableaccessdate",
         F.col("ts").alias("lasttableupdatedate"),
-        "lastfileaccessdate", "lastfileupdatedate",
     )
     untouched = metadata.join(agg.select("fileuid"), "fileuid", "left_anti")
     return untouched.select(*out.columns).unionByName(out)

@@ -33,17 +33,14 @@ def multipart_split(objects: DataFrame, numparts: int) -> DataFrame:
                       F.md5("data").alias("etag"))
 
 
-def distinct_parts(parts: DataFrame) -> DataFrame:
-    """Stored parts with retried identical copies counted once."""
-    return parts.dropDuplicates(["uploadid", "part", "etag"])
-
-
 def manifest_checks(events: DataFrame, parts: DataFrame, min_part_bytes: int) -> DataFrame:
     """Per complete event: whether its manifest is acceptable (state-independent)."""
     comp = events.filter(F.col("action") == "complete").select("seq", "uploadid", "manifest")
     entries = comp.select("seq", "uploadid", F.posexplode_outer("manifest").alias("pos", "m")).select(
         "seq", "uploadid", F.col("m.part").alias("part"), F.col("m.etag").alias("etag"))
-    stored = distinct_parts(parts).select("uploadid", "part", "etag", F.octet_length("data").alias("bytes"))
+    # Retried identical copies of a part count once.  Sizes are taken first, so no bytes are shuffled.
+    sizes = parts.select("uploadid", "part", "etag", F.octet_length("data").alias("bytes"))
+    stored = sizes.groupBy("uploadid", "part", "etag").agg(F.max("bytes").alias("bytes"))
     j = entries.join(stored, ["uploadid", "part", "etag"], "left")
     w = Window.partitionBy("seq")
     per = j.withColumn("top", F.max("part").over(w)).groupBy("seq").agg(
@@ -84,9 +81,9 @@ def assemble(completes: DataFrame, parts: DataFrame) -> DataFrame:
     """Bytes of each accepted complete: the listed parts' data in ascending part order."""
     entries = completes.select("seq", "uploadid", F.explode("manifest").alias("m")).select(
         "seq", "uploadid", F.col("m.part").alias("part"), F.col("m.etag").alias("etag"))
-    stored = distinct_parts(parts).select("uploadid", "part", "etag", "data")
-    pieces = entries.join(stored, ["uploadid", "part", "etag"])
-    glued = pieces.groupBy("seq").agg(F.array_sort(F.collect_list(F.struct("part", "data"))).alias("ps"))
+    pieces = entries.join(parts.select("uploadid", "part", "etag", "data"), ["uploadid", "part", "etag"])
+    # As a set, since a part may be stored in several identical copies.
+    glued = pieces.groupBy("seq").agg(F.array_sort(F.collect_set(F.struct("part", "data"))).alias("ps"))
     data = F.aggregate("ps", F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["data"]))
     return glued.select("seq", data.alias("data"))
 

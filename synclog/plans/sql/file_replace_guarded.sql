@@ -1,13 +1,13 @@
 -- Whole-row replace requests applied one at a time per file under the two previous-hash guards.
 WITH RECURSIVE
-g2 AS (SELECT fileuid, isdeleted, CASE WHEN isdir THEN NULL ELSE checksum END AS filehash, attrhash FROM file_catalog),
+g2 AS (SELECT fileuid, isdeleted, checksum AS filehash, attrhash FROM file_catalog),
 cmds AS (
   SELECT seq, request_time, lower(fileuid) AS fileuid, lower(accountuid) AS accountuid, isdir, islink, filesize,
     checksum AS filehash, userattr, changetime, modifytime, accesstime, createtime,
-    ifmatch AS prevfilehash, CAST(NULL AS VARCHAR) AS prevattrhash,
+    prevfilehash, prevattrhash,
     coalesce(checksum, 'E3B0C44298FC1C149AFBF4C8996FB92427AE41E4649B934CA495991B7852B855') AS new_fh,
     upper(sha256(coalesce(userattr, '{}'))) AS new_ah
-  FROM (SELECT DISTINCT ON (seq) * FROM file_commands WHERE op IN ('create', 'content') ORDER BY seq)
+  FROM replace_requests
   WHERE regexp_full_match(lower(fileuid), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}')
 ),
 c AS (SELECT *, row_number() OVER (PARTITION BY fileuid ORDER BY seq) AS rn FROM cmds),
@@ -47,3 +47,6 @@ SELECT c.seq, c.fileuid, CAST(w.status AS INTEGER) AS status,
   CASE WHEN w.status <> 412 THEN c.accesstime END AS accesstime,
   CASE WHEN w.status <> 412 THEN coalesce(c.createtime, c.request_time) END AS createtime
 FROM c JOIN walk w ON w.seq = c.seq
+UNION ALL
+SELECT seq, lower(fileuid), 422, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM replace_requests
+WHERE NOT coalesce(regexp_full_match(lower(fileuid), '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'), false)

@@ -85,6 +85,16 @@ UPLOAD_EVENTS = _s(("seq", L), ("event_time", L), ("uploadid", S), ("name", S),
 UPLOAD_PARTS = _s(("uploadid", S), ("part", I), ("data", BinaryType()), ("etag", S))
 BLOB_OBJECTS = _s(("name", S), ("data", BinaryType()))
 
+# The retired layouts: a directory tree, its side table of metadata, and whole-row replaces.
+TREE_FILES = _s(("fileuid", S), ("filename", S), ("parentuid", S), ("accountuid", S), ("isdirectory", B),
+                ("issymboliclink", B), ("userdefinedattr", S), ("tags", S), ("creationdate", L), ("deleted", B))
+TREE_COMMANDS = _s(("seq", L), ("request_time", L), ("op", S), ("fileuid", S), ("filename", S), ("parentuid", S),
+                   ("accountuid", S), ("isdirectory", B), ("issymboliclink", B), ("userdefinedattr", S), ("tags", S),
+                   ("supplied", ArrayType(S)))
+FILE_METADATA = _s(("fileuid", S), ("userdefinedattr", S), ("tags", S), ("creationdate", L), ("lasttableupdatedate", L))
+REPLACE_REQUESTS = _s(("seq", L), ("request_time", L), *[(c, FILE_TYPES[c]) for c in PUBLIC_FILE_COLUMNS],
+                      ("prevfilehash", S), ("prevattrhash", S))
+
 TABLES = {
     "file_catalog": FILE,
     "change_journal": JOURNAL,
@@ -98,4 +108,8 @@ TABLES = {
     "upload_events": UPLOAD_EVENTS,
     "upload_parts": UPLOAD_PARTS,
     "blob_objects": BLOB_OBJECTS,
+    "tree_files": TREE_FILES,
+    "tree_commands": TREE_COMMANDS,
+    "file_metadata": FILE_METADATA,
+    "replace_requests": REPLACE_REQUESTS,
 }
