@@ -18,6 +18,8 @@ from synclog.llm.words import WORD
 from synclog.session import materialize
 
 BLOCK_ROWS = 50_000
+# The plan has one row per source; up to this size it is sent to every task, so that no document moves.
+SENT_PLAN_BYTES = 8_000_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -91,7 +93,10 @@ def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: floa
     ``copies`` says how often the mix takes the row.  Null texts have size 0.  Equal rows have
     the same place and are taken alike.  An empty table gives an empty mix.
     """
-    plan = source_plan(docs, weights, share, max_epochs, seed).select(F.struct("*").alias("plan"))
+    plan = materialize(source_plan(docs, weights, share, max_epochs, seed).select(F.struct("*").alias("plan")))
+    plan_bytes = plan.agg(F.sum(F.coalesce(F.octet_length("plan.source"), F.lit(0)) + 64)).first()[0] or 0
+    if plan_bytes <= SENT_PLAN_BYTES:
+        plan = F.broadcast(plan)
     once_more = F.coalesce(_place(seed) <= F.col("plan.cut"), F.lit(False)).cast("long")
     mixed = F.struct(word_count().alias("size"), "plan.source_size", "plan.target", (F.col("plan.whole") + once_more).alias("copies"))
     return docs.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))).withColumn("mix", mixed).drop("plan")
