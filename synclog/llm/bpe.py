@@ -173,10 +173,14 @@ class ByteBpe:
         gc.enable()
 
     def encode_batch(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """Token ids of each text.  A chunk is a run of spaces and what follows up to the next space."""
+        """Token ids of each text.  A chunk is a run of spaces and what follows up to the next space.
+
+        Texts that repeat within a block, as in a mix that takes documents twice, are encoded once.
+        """
         for first in range(0, len(texts), 250):
-            split = []
-            for text in texts[first : first + 250]:
+            block = texts[first : first + 250]
+            distinct, split = dict.fromkeys(block), []
+            for text in distinct:
                 parts = self.split_special.split(text or "") if self.split_special else [text or ""]
                 split.append([c for p in parts for c in ([p] if p in self.special else self.chunks.findall(p))])
             new = {c for chunks in split for c in chunks if c not in self.cache}
@@ -185,8 +189,9 @@ class ByteBpe:
                 new = {c for chunks in split for c in chunks}
             self._learn(new - self.special.keys())
             self.cache |= {s: np.array([i], dtype="<i4").tobytes() for s, i in self.special.items()}
-            for chunks in split:
-                yield np.frombuffer(b"".join(map(self.cache.__getitem__, chunks)), dtype="<i4")
+            for text, chunks in zip(distinct, split):
+                distinct[text] = np.frombuffer(b"".join(map(self.cache.__getitem__, chunks)), dtype="<i4")
+            yield from map(distinct.__getitem__, block)
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", errors="replace")
