@@ -4,8 +4,8 @@ The patterns find assignments of secrets, access keys and long hexadecimal strin
 long run of key-like characters is a candidate; a convolutional network reads its characters
 and those around it.  It is trained on labelled findings: what the patterns found, once as it
 stands and once with its surroundings blanked out so that the value itself must convince, against the
-other candidates.  Scores are calibrated on findings kept from training, and the threshold is
-the highest that still recalls the wanted share of them.
+other candidates.  Scores are calibrated on findings kept from training, and the threshold
+recalls at least the wanted share of them, whatever precision that leaves; the network reports it.
 """
 
 import re
@@ -76,6 +76,7 @@ class SecretNetwork:
     output: np.ndarray  # 2 * FILTERS + 1
     scale: np.ndarray  # calibration: slope and offset of the log odds
     threshold: float
+    precision: float = float("nan")  # among findings kept from training, at the threshold
 
     def _pooled(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         places = WIDTH - REACH + 1
@@ -110,7 +111,9 @@ def fit(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, steps: in
     if min(labels.sum(), (~labels).sum()) < 10:
         return None
     random = np.random.default_rng(7)
-    apart = random.permutation(len(labels)) % 5 == 0
+    apart = np.zeros(len(labels), bool)
+    for label in (True, False):
+        apart[random.permutation(np.flatnonzero(labels == label))[::5]] = True
     net = SecretNetwork(random.normal(0, 0.3, (REACH, len(CLASSES) + 2, FILTERS)), random.normal(0, 0.3, 2 * FILTERS + 1), np.array([1.0, 0.0]), 0.5)
     x, y = windows[~apart], labels[~apart]
     share = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum()))
@@ -128,9 +131,12 @@ def fit(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, steps: in
         basis = np.column_stack([odds, np.ones(len(odds))])
         curve = (basis * (chance * (1 - chance))[:, None]).T @ basis + 0.1 * np.eye(2)
         net.scale = net.scale + np.clip(np.linalg.solve(curve, basis.T @ (truth - chance) - 0.1 * (net.scale - [1, 0])), -1, 1)
-    if truth.any():
-        # Never below one half: a run that is more likely harmless than not stays.
-        net.threshold = max(0.5, float(np.quantile(net.chance(windows[apart][truth]), 1 - recall)))
+    odds = net.scale[0] * odds + net.scale[1]
+    lowest = np.quantile(odds[truth], 1 - recall, method="lower")
+    # Down to the next harmless finding nothing changes for these; the middle leaves room for others on both sides.
+    middle = (lowest + max(odds[~truth & (odds < lowest)], default=lowest)) / 2
+    net.threshold = float(1 / (1 + np.exp(-middle)))
+    net.precision = float(truth[odds >= middle].mean())
     return net
 
 
