@@ -50,8 +50,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Long key-like runs with a digit that no known span touches."""
-    runs = [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])]
+    """Long key-like runs that no known span touches."""
+    runs = [m.span() for m in CANDIDATE.finditer(text)]
     return [(a, b) for a, b in runs if not any(a < e and s < b for s, e, _ in known)]
 
 
@@ -149,10 +149,11 @@ def _findings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 value = CANDIDATE.search(text, start, end)
                 if value:
                     rows += [(window(text, *value.span(), alone).tobytes(), True) for alone in (False, True)]
-            rows += [(window(text, a, b, alone).tobytes(), False) for a, b in candidates(text, known) for alone in (False, True)]
-            # Long plain words are the commonest harmless runs.
-            plain = [m.span() for m in CANDIDATE.finditer(text) if not DIGIT.search(m[0])][:2]
-            rows += [(window(text, a, b, alone).tobytes(), False) for a, b in plain for alone in (False, True)]
+            others = candidates(text, known)
+            # Long plain words are the commonest harmless runs; two of a text are enough to learn from.
+            plain = [run for run in others if not DIGIT.search(text, *run)]
+            harmless = [run for run in others if DIGIT.search(text, *run)] + plain[:2]
+            rows += [(window(text, a, b, alone).tobytes(), False) for a, b in harmless for alone in (False, True)]
         yield pd.DataFrame(rows, columns=["window", "secret"])
 
 
