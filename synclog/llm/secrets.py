@@ -2,7 +2,7 @@
 
 The patterns find assignments of secrets, access keys and long hexadecimal strings.  Every other
 long run of key-like characters is a candidate; a convolutional network reads its characters
-and those around it.  It is trained on labelled findings: what the patterns found, once as it
+and those around it in overlapping windows, and the most suspicious window counts.  It is trained on labelled findings: what the patterns found, once as it
 stands and once with its surroundings blanked out so that the value itself must convince, against the
 other candidates.  Scores are calibrated on findings kept from training, and the threshold
 recalls at least the wanted share of them, whatever precision that leaves; the network reports it.
@@ -25,7 +25,10 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
 KEYWORDS = ("passw", "secret", "token", "api")
 
-BEFORE, WIDTH = 16, 64
+# Characters read on both sides of a run, those in one window, and from one window to the next.
+AROUND, WIDTH, STRIDE = 16, 64, 16
+# Training reads so many windows of a run at most.
+LEARNED_WINDOWS = 64
 FILTERS, REACH = 16, 5
 # Character classes that the network sees; the last one is everything else, 0 is outside the text.
 CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "\"'`", "=:", "+/", "_-.", " \t\r\n")
@@ -55,19 +58,27 @@ def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in runs if not any(a < e and s < b for s, e, _ in known)]
 
 
-def window(text: str, start: int, end: int, alone: bool = False) -> np.ndarray:
-    """Character classes from ``BEFORE`` characters before a run on; ``alone`` blanks what surrounds it."""
-    first = start - BEFORE
-    part = text[max(0, first) : first + WIDTH]
+def strip(text: str, start: int, end: int, alone: bool = False) -> np.ndarray:
+    """Character classes of a run and what surrounds it, as long as its windows reach; ``alone`` blanks the surroundings."""
+    first, more = start - AROUND, max(0, end - start + 2 * AROUND - WIDTH)
+    out = np.zeros(WIDTH + -(-more // STRIDE) * STRIDE, np.int8)
+    part = text[max(0, first) : first + len(out)]
     codes = np.frombuffer(part.encode("latin-1", "replace"), np.uint8)
-    out = np.zeros(WIDTH, np.int8)
     out[max(0, -first) : max(0, -first) + len(codes)] = _CLASS_OF[codes]
     if alone:
-        out[:BEFORE] = 0
-        out[BEFORE + end - start :] = 0
+        out[:AROUND] = 0
+        out[AROUND + end - start :] = 0
     return out
 
 
+def window_starts(strips: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window starts in the joined strips, and how many windows each strip has."""
+    sizes = np.array([len(s) for s in strips])
+    counts = (sizes - WIDTH) // STRIDE + 1
+    skipped = np.cumsum(sizes) - sizes - STRIDE * (np.cumsum(counts) - counts)
+    return np.repeat(skipped, counts) + STRIDE * np.arange(counts.sum()), counts
+
+
 @dataclass
 class SecretNetwork:
     """One convolution, maximum and mean over the window, and a logistic output."""
@@ -86,8 +97,14 @@ class SecretNetwork:
     def log_odds(self, windows: np.ndarray) -> np.ndarray:
         return self._pooled(windows)[1] @ self.output
 
-    def chance(self, windows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.scale[0] * self.log_odds(windows) + self.scale[1])))
+    def highest_odds(self, strips: list[np.ndarray]) -> np.ndarray:
+        """Log odds of each strip's most suspicious window."""
+        joined, (starts, counts) = np.concatenate(strips), window_starts(strips)
+        parts = [self.log_odds(joined[starts[k : k + 500, None] + np.arange(WIDTH)]) for k in range(0, len(starts), 500)]
+        return np.maximum.reduceat(np.concatenate(parts), np.cumsum(counts) - counts)
+
+    def chance(self, strips: list[np.ndarray]) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.scale[0] * self.highest_odds(strips) + self.scale[1])))
 
     def slopes(self, windows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradients of the weighted log loss for filters and output."""
@@ -106,7 +123,7 @@ class SecretNetwork:
         return slope, pooled.T @ miss
 
 
-def fit(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, steps: int = 250) -> SecretNetwork | None:
+def fit(strips: list[np.ndarray], labels: np.ndarray, recall: float = 0.95, steps: int = 250) -> SecretNetwork | None:
     """Train, calibrate and set the threshold; None with fewer than ten findings of either label."""
     if min(labels.sum(), (~labels).sum()) < 10:
         return None
@@ -115,8 +132,11 @@ def fit(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, steps: in
     for label in (True, False):
         apart[random.permutation(np.flatnonzero(labels == label))[::5]] = True
     net = SecretNetwork(random.normal(0, 0.3, (REACH, len(CLASSES) + 2, FILTERS)), random.normal(0, 0.3, 2 * FILTERS + 1), np.array([1.0, 0.0]), 0.5)
-    x, y = windows[~apart], labels[~apart]
-    share = np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum()))
+    learned, kept = [s for s, a in zip(strips, apart) if not a], [s for s, a in zip(strips, apart) if a]
+    starts, counts = window_starts(learned)
+    x, y = np.concatenate(learned)[starts[:, None] + np.arange(WIDTH)], labels[~apart]
+    share = np.repeat(np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum())) / counts, counts)
+    y = np.repeat(y, counts)
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (net.filters, net.output)]
     for step in range(1, steps + 1):
         batch = random.choice(len(y), min(len(y), 256), p=share / share.sum())
@@ -125,7 +145,7 @@ def fit(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, steps: in
             speed += 0.1 * (slope - speed)
             size += 0.01 * (slope**2 - size)
             value -= 0.02 * (speed / (1 - 0.9**step)) / (np.sqrt(size / (1 - 0.99**step)) + 1e-8)
-    odds, truth = net.log_odds(windows[apart]), labels[apart]
+    odds, truth = net.highest_odds(kept), labels[apart]
     for _ in range(50):  # logistic calibration by damped Newton steps
         chance = 1 / (1 + np.exp(-(net.scale[0] * odds + net.scale[1])))
         basis = np.column_stack([odds, np.ones(len(odds))])
@@ -140,32 +160,35 @@ def fit(windows: np.ndarray, labels: np.ndarray, recall: float = 0.95, steps: in
     return net
 
 
+def _learned(text: str, runs: list[tuple[int, int]], secret: bool) -> list[tuple[bytes, bool]]:
+    most = WIDTH + (LEARNED_WINDOWS - 1) * STRIDE
+    return [(strip(text, a, b, alone)[:most].tobytes(), secret) for a, b in runs for alone in (False, True)]
+
+
 def _findings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch["text"]:
             known = pattern_spans(text)
-            for start, end, kind in known:
-                value = CANDIDATE.search(text, start, end)
-                if value:
-                    rows += [(window(text, *value.span(), alone).tobytes(), True) for alone in (False, True)]
+            values = [CANDIDATE.search(text, start, end) for start, end, _ in known]
+            rows += _learned(text, [v.span() for v in values if v], True)
             others = candidates(text, known)
             # Long plain words are the commonest harmless runs; two of a text are enough to learn from.
             plain = [run for run in others if not DIGIT.search(text, *run)]
             harmless = [run for run in others if DIGIT.search(text, *run)] + plain[:2]
-            rows += [(window(text, a, b, alone).tobytes(), False) for a, b in harmless for alone in (False, True)]
-        yield pd.DataFrame(rows, columns=["window", "secret"])
+            rows += _learned(text, harmless, False)
+        yield pd.DataFrame(rows, columns=["strip", "secret"])
 
 
 def train(docs: DataFrame, sample_docs: int = 20_000, per_label: int = 4_000) -> SecretNetwork | None:
-    """Train on findings in about ``sample_docs`` documents, at most ``per_label`` distinct windows of each label."""
+    """Train on findings in about ``sample_docs`` documents, at most ``per_label`` distinct ones of each label."""
     texts = docs.select("text").na.drop()
     share = min(1.0, sample_docs / max(1, docs.count()))
     picked = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    found = picked.mapInPandas(_findings, "window binary, secret boolean").distinct()
-    parts = [found.filter(F.col("secret") == label).orderBy(F.xxhash64("window"), "window").limit(per_label).toPandas() for label in (True, False)]
+    found = picked.mapInPandas(_findings, "strip binary, secret boolean").distinct()
+    parts = [found.filter(F.col("secret") == label).orderBy(F.xxhash64("strip"), "strip").limit(per_label).toPandas() for label in (True, False)]
     rows = pd.concat(parts, ignore_index=True)
-    return fit(np.frombuffer(b"".join(rows["window"]), np.int8).reshape(-1, WIDTH), rows["secret"].to_numpy(bool)) if len(rows) else None
+    return fit([np.frombuffer(s, np.int8) for s in rows["strip"]], rows["secret"].to_numpy(bool)) if len(rows) else None
 
 
 def secret_spans(text: Column | str, network: SecretNetwork | None) -> Column:
@@ -177,17 +200,15 @@ def secret_spans(text: Column | str, network: SecretNetwork | None) -> Column:
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            spans, windows, places = [], [], []
+            spans, strips, places = [], [], []
             for row, text in enumerate(texts):
                 spans.append(pattern_spans(text) if text else [])
                 for a, b in candidates(text, spans[-1]) if text and network else ():
-                    windows.append(window(text, a, b))
+                    strips.append(strip(text, a, b))
                     places.append((row, a, b))
-            for first in range(0, len(windows), 500):
-                chances = network.chance(np.array(windows[first : first + 500]))
-                for (row, a, b), chance in zip(places[first:], chances):
-                    if chance >= network.threshold:
-                        spans[row].append((a, b, KINDS.index("learned")))
+            for (row, a, b), chance in zip(places, network.chance(strips) if strips else ()):
+                if chance >= network.threshold:
+                    spans[row].append((a, b, KINDS.index("learned")))
             yield pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in sorted(s, key=lambda x: (x[0], x[2]))] for s in spans])
 
     return scan(text)
