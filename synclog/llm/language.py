@@ -23,7 +23,6 @@ from synclog.llm.words import WordTable
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}+")
 WORD_START = "▁"
-LONGEST_PIECE = 7
 # Probability of a letter that no piece covers, in every language.
 STRAY_LETTER = 1e-9
 
@@ -34,12 +33,12 @@ def letter_words(text: str | None) -> list[str]:
 
 
 def read_pieces(model_path: str) -> list[str]:
-    """The lower-cased letter pieces of a sentencepiece vocabulary, up to ``LONGEST_PIECE`` characters."""
+    """The lower-cased letter pieces of a sentencepiece vocabulary."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())} | {WORD_START}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and (p.lstrip(WORD_START) or "a").isalpha())
+    return sorted(p for p in pieces if (p.lstrip(WORD_START) or "a").isalpha())
 
 
 class PieceTrie:
@@ -58,6 +57,7 @@ class PieceTrie:
             self.next[node, letter] = to
         self.is_piece = np.zeros(len(nodes) + 1, bool)
         self.is_piece[[nodes[p] for p in pieces]] = True
+        self.longest = max(map(len, pieces), default=1)
 
     def matrices(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Words of equal length together: their places in ``words``, and their letters as numbers."""
@@ -70,11 +70,13 @@ class PieceTrie:
                     yield part, np.array(letters, np.int32)
 
     def pieces_from(self, letters: np.ndarray) -> list[np.ndarray]:
-        """For each piece length: the node that the letters from each position on lead to."""
+        """For each piece length that occurs: the node that the letters from each position on lead to."""
         node = self.next[1][letters]
         found = [node]
-        for size in range(2, min(LONGEST_PIECE, letters.shape[1]) + 1):
+        for size in range(2, min(self.longest, letters.shape[1]) + 1):
             node = self.next[node[:, :-1], letters[:, size - 1 :]]
+            if not node.any():
+                break
             found.append(node)
         return found
 
@@ -91,7 +93,7 @@ def log_forward(found: list[np.ndarray], chances: np.ndarray) -> list[np.ndarray
         for size in range(2, min(len(found), end) + 1):
             total += recent[-size] * chances[found[size - 1][:, end - size]]
         logs.append(logs[-1] + np.log(total))
-        recent = [r / total for r in recent[1 - LONGEST_PIECE :]] + [np.ones_like(total)]
+        recent = [r / total for r in recent[max(0, len(recent) - len(found) + 1) :]] + [np.ones_like(total)]
     return logs
 
 
