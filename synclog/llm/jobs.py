@@ -3,12 +3,13 @@
 Every job takes ``(spark, tables_dir)`` and returns one row per document or vector.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from synclog.llm import bpe, fingerprints, language, mixing, neardup, secrets, substrings, toxicity, vectors
+from synclog.llm import bpe, fingerprints, language, mixing, neardup, repeated_bytes, secrets, spelling, substrings, toxicity, vector_codes, vectors
 from synclog.sources.tables import table_path
 
 
@@ -91,3 +92,22 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     fixed = F.filter("found", lambda s: s["kind"] != "learned")
     return found.select("doc_id", *map(of_kind, secrets.KINDS[:3]), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    kept = repeated_bytes.remove_repeated_bytes(documents(spark, tables_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word with the more frequent word that it is a variant of; one word in 97 loses a letter first."""
+    return spelling.spelling_variants(spelling.word_counts(documents(spark, tables_dir), damage_one_in=97))
+
+
+def vector_code_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors with their errors, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    coded = vector_codes.with_label_errors(coded)
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
