@@ -25,7 +25,7 @@ from synclog.session import materialize
 
 ANCHORS_AT_ONCE = 500_000
 PIECE_BYTES_AT_ONCE = 32_000_000
-SHARD_TEXT_BYTES = 8_000_000
+SHARD_TEXT_BYTES, SHARDS_AT_ONCE = 1_000_000, 10
 # Pieces of one anchor are cut again beyond this size.
 ANCHOR_BYTES = 4_000_000
 ARRAY_BYTES = 500_000
@@ -217,6 +217,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     known = pieces.filter("piece is null").select("id", "version", (F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("span"))
     shards = max(1, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_TEXT_BYTES)
     placed = pieces.filter("piece is not null").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    # Work on a shard grows faster than its bytes suggest, so tasks are dealt by number.
+    placed = placed.repartition(-(-shards // SHARDS_AT_ONCE), "shard")
     found = placed.groupBy("shard").applyInPandas(_shard(window), "id long, version long, span long")
     return known.unionByName(found).groupBy("id", "version").agg(F.collect_set("span").alias("spans"))
 

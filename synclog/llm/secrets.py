@@ -1,20 +1,25 @@
 """Find credentials: fixed patterns, and a small character network for what they miss.
 
 The patterns find assignments of secrets, access keys and long hexadecimal strings.  Every other
-long run of key-like characters is a candidate; a convolutional network reads its characters
-and those around it in overlapping windows, and the most suspicious window counts.  It is trained on labelled findings: what the patterns found, once as it
-stands and once with its surroundings blanked out so that the value itself must convince, against the
-other candidates.  Scores are calibrated on findings kept from training, and the threshold
-recalls at least the wanted share of them, whatever precision that leaves; the network reports it.
+long run of key-like characters, and what a pattern leaves of one, is a candidate; a convolutional
+network reads its characters and those around it in overlapping windows, and the most suspicious
+window counts.  It is trained on labelled findings, against the other candidates: what the patterns
+found, and random keys of several alphabets put in the place of harmless runs.  Each counts once as it
+stands and once with its surroundings blanked out, so that the value itself must convince.  Scores are
+calibrated on findings kept from training, and the threshold recalls at least the wanted share of every
+kind of key, whatever precision that leaves; the network reports it.
 """
 
+import random
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "learned")
@@ -22,16 +27,21 @@ ASSIGN = re.compile(r"""(?ia:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+LEAST_RUN = 16
 KEYWORDS = ("passw", "secret", "token", "api")
 
 # Characters read on both sides of a run, those in one window, and from one window to the next.
 AROUND, WIDTH, STRIDE = 16, 64, 16
-# Training reads so many windows of a run at most.
-LEARNED_WINDOWS = 64
+# For training, a longer run is cut into pieces of this size.
+LEARNED_RUN = 1_000
 FILTERS, REACH = 16, 5
+TEXTS_AT_ONCE = 250
 # Character classes that the network sees; the last one is everything else, 0 is outside the text.
-CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "\"'`", "=:", "+/", "_-.", " \t\r\n")
+# Rare letters tell random keys from words.
+CLASSES = (string.digits, "ae", "bcdf", "iou", "ghlmnprstvwy", "jkqxz", "AE", "BCDF", "IOU", "GHLMNPRSTVWY", "JKQXZ", "\"'`", "=:", "+/", "_-.", " \t\r\n")
+KEY_ALPHABETS = (
+    string.ascii_letters + string.digits, string.ascii_letters, string.ascii_uppercase + string.digits,
+    string.ascii_lowercase + string.digits, "0123456789abcdef", string.ascii_letters + string.digits + "+/")
 _CLASS_OF = np.full(256, len(CLASSES) + 1, np.int8)
 for _k, _members in enumerate(CLASSES):
     _CLASS_OF[[ord(c) for c in _members]] = _k + 1
@@ -53,9 +63,18 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Long key-like runs that no known span touches."""
-    runs = [m.span() for m in CANDIDATE.finditer(text)]
-    return [(a, b) for a, b in runs if not any(a < e and s < b for s, e, _ in known)]
+    """Long key-like runs without what the ``known`` spans (by start) take of them."""
+    found, at, used = [], 0, 0  # ``used`` is the furthest end of the spans before ``at``
+    for run in CANDIDATE.finditer(text):
+        start, end = run.span()
+        while at < len(known) and known[at][0] < end:
+            if known[at][0] - max(start, used) >= LEAST_RUN:
+                found.append((max(start, used), known[at][0]))
+            used = max(used, known[at][1])
+            at += 1
+        if end - max(start, used) >= LEAST_RUN:
+            found.append((max(start, used), end))
+    return found
 
 
 def strip(text: str, start: int, end: int, alone: bool = False) -> np.ndarray:
@@ -115,31 +134,33 @@ class SecretNetwork:
         rows = np.arange(len(windows))[:, None]
         back[rows, top, np.arange(FILTERS)] += miss[:, None] * self.output[:FILTERS]
         back *= active > 0
-        slope = np.zeros_like(self.filters)
-        for k in range(REACH):
-            seen = windows[:, k : k + active.shape[1]]
-            for c in range(slope.shape[1]):
-                slope[k, c] = back[seen == c].sum(axis=0)
-        return slope, pooled.T @ miss
+        seen = np.eye(self.filters.shape[1])[windows]
+        places = active.shape[1]
+        return np.stack([np.tensordot(seen[:, k : k + places], back, ((0, 1), (0, 1))) for k in range(REACH)]), pooled.T @ miss
 
 
-def fit(strips: list[np.ndarray], labels: np.ndarray, recall: float = 0.95, steps: int = 250) -> SecretNetwork | None:
-    """Train, calibrate and set the threshold; None with fewer than ten findings of either label."""
+def fit(strips: list[np.ndarray], kinds: np.ndarray, recall: float = 0.95, steps: int = 350) -> SecretNetwork | None:
+    """Train, calibrate and set the threshold; None with fewer than ten findings of either label.
+
+    ``kinds`` are numbers: below 0 for harmless runs, from 0 on for kinds of secrets.  All harmless
+    kinds together weigh as much as all secret ones, and kinds of one label weigh the same.
+    """
+    labels = kinds >= 0
     if min(labels.sum(), (~labels).sum()) < 10:
         return None
-    random = np.random.default_rng(7)
-    apart = np.zeros(len(labels), bool)
-    for label in (True, False):
-        apart[random.permutation(np.flatnonzero(labels == label))[::5]] = True
-    net = SecretNetwork(random.normal(0, 0.3, (REACH, len(CLASSES) + 2, FILTERS)), random.normal(0, 0.3, 2 * FILTERS + 1), np.array([1.0, 0.0]), 0.5)
+    draw = np.random.default_rng(7)
+    apart, weight = np.zeros(len(labels), bool), np.zeros(len(labels))
+    for kind in np.unique(kinds):
+        apart[draw.permutation(np.flatnonzero(kinds == kind))[::5]] = True
+        weight[kinds == kind] = 1 / (kinds == kind).sum() / len(np.unique(kinds[labels == (kind >= 0)]))
+    net = SecretNetwork(draw.normal(0, 0.3, (REACH, len(CLASSES) + 2, FILTERS)), draw.normal(0, 0.3, 2 * FILTERS + 1), np.array([1.0, 0.0]), 0.5)
     learned, kept = [s for s, a in zip(strips, apart) if not a], [s for s, a in zip(strips, apart) if a]
     starts, counts = window_starts(learned)
-    x, y = np.concatenate(learned)[starts[:, None] + np.arange(WIDTH)], labels[~apart]
-    share = np.repeat(np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum())) / counts, counts)
-    y = np.repeat(y, counts)
+    x, y = np.concatenate(learned)[starts[:, None] + np.arange(WIDTH)], np.repeat(labels[~apart], counts)
+    share = np.repeat(weight[~apart] / counts, counts)
+    batches = draw.choice(len(y), (steps, min(len(y), 256)), p=share / share.sum())
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (net.filters, net.output)]
-    for step in range(1, steps + 1):
-        batch = random.choice(len(y), min(len(y), 256), p=share / share.sum())
+    for step, batch in enumerate(batches, 1):
         for value, (speed, size), slope in zip((net.filters, net.output), state, net.slopes(x[batch], y[batch], np.full(len(batch), 1 / len(batch)))):
             slope = slope + 1e-4 * value
             speed += 0.1 * (slope - speed)
@@ -152,7 +173,7 @@ def fit(strips: list[np.ndarray], labels: np.ndarray, recall: float = 0.95, step
         curve = (basis * (chance * (1 - chance))[:, None]).T @ basis + 0.1 * np.eye(2)
         net.scale = net.scale + np.clip(np.linalg.solve(curve, basis.T @ (truth - chance) - 0.1 * (net.scale - [1, 0])), -1, 1)
     odds = net.scale[0] * odds + net.scale[1]
-    lowest = np.quantile(odds[truth], 1 - recall, method="lower")
+    lowest = min(np.quantile(odds[kinds[apart] == kind], 1 - recall, method="lower") for kind in np.unique(kinds[apart][truth]))
     # Down to the next harmless finding nothing changes for these; the middle leaves room for others on both sides.
     middle = (lowest + max(odds[~truth & (odds < lowest)], default=lowest)) / 2
     net.threshold = float(1 / (1 + np.exp(-middle)))
@@ -160,35 +181,54 @@ def fit(strips: list[np.ndarray], labels: np.ndarray, recall: float = 0.95, step
     return net
 
 
-def _learned(text: str, runs: list[tuple[int, int]], secret: bool) -> list[tuple[bytes, bool]]:
-    most = WIDTH + (LEARNED_WINDOWS - 1) * STRIDE
-    return [(strip(text, a, b, alone)[:most].tobytes(), secret) for a, b in runs for alone in (False, True)]
+def _learned(text: str, start: int, end: int, kind: int) -> list[tuple[bytes, int]]:
+    pieces = [(a, min(a + LEARNED_RUN, end)) for a in range(start, end, LEARNED_RUN)]
+    return [(strip(text, a, b, alone).tobytes(), kind) for a, b in pieces for alone in (False, True)]
 
 
 def _findings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Labelled findings: harmless runs with (-1) and without digits (-2), random keys by alphabet, and what the patterns find."""
     for batch in batches:
         rows = []
         for text in batch["text"]:
             known = pattern_spans(text)
-            values = [CANDIDATE.search(text, start, end) for start, end, _ in known]
-            rows += _learned(text, [v.span() for v in values if v], True)
-            others = candidates(text, known)
-            # Long plain words are the commonest harmless runs; two of a text are enough to learn from.
-            plain = [run for run in others if not DIGIT.search(text, *run)]
-            harmless = [run for run in others if DIGIT.search(text, *run)] + plain[:2]
-            rows += _learned(text, harmless, False)
-        yield pd.DataFrame(rows, columns=["strip", "secret"])
-
-
-def train(docs: DataFrame, sample_docs: int = 20_000, per_label: int = 4_000) -> SecretNetwork | None:
-    """Train on findings in about ``sample_docs`` documents, at most ``per_label`` distinct ones of each label."""
+            for start, end, _ in known:
+                if value := CANDIDATE.search(text, start, end):
+                    rows += _learned(text, *value.span(), len(KEY_ALPHABETS))
+            for start, end in candidates(text, known):
+                run = text[start:end]
+                rows += _learned(text, start, end, -1 if any(c in run for c in string.digits) else -2)
+                draw = random.Random(zlib.crc32(run.encode()))
+                alphabet = draw.randrange(len(KEY_ALPHABETS))
+                key = "".join(draw.choices(KEY_ALPHABETS[alphabet], k=draw.randint(20, 48)))
+                before = text[max(0, start - AROUND) : start]
+                rows += _learned(before + key + text[end : end + WIDTH], len(before), len(before) + len(key), alphabet)
+        yield pd.DataFrame(rows, columns=["strip", "kind"])
+
+
+def train(docs: DataFrame, sample_docs: int = 20_000, per_kind: int = 1_000) -> SecretNetwork | None:
+    """Train on findings in about ``sample_docs`` documents, at most ``per_kind`` distinct ones of each kind."""
     texts = docs.select("text").na.drop()
     share = min(1.0, sample_docs / max(1, docs.count()))
     picked = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    found = picked.mapInPandas(_findings, "strip binary, secret boolean").distinct()
-    parts = [found.filter(F.col("secret") == label).orderBy(F.xxhash64("strip"), "strip").limit(per_label).toPandas() for label in (True, False)]
-    rows = pd.concat(parts, ignore_index=True)
-    return fit([np.frombuffer(s, np.int8) for s in rows["strip"]], rows["secret"].to_numpy(bool)) if len(rows) else None
+    found = picked.mapInPandas(_findings, "strip binary, kind int").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("strip"), "strip"))
+    rows = found.withColumn("place", place).filter(F.col("place") <= per_kind).orderBy("kind", "place").toPandas()
+    return fit([np.frombuffer(s, np.int8) for s in rows["strip"]], rows["kind"].to_numpy()) if len(rows) else None
+
+
+def find_spans(texts: list[str | None], network: SecretNetwork | None) -> list[list[Span]]:
+    """Spans of each text by start and kind; all candidates go through the network together."""
+    spans, strips, places = [], [], []
+    for row, text in enumerate(texts):
+        spans.append(pattern_spans(text) if text else [])
+        for a, b in candidates(text, spans[-1]) if text and network else ():
+            strips.append(strip(text, a, b))
+            places.append((row, a, b))
+    for (row, a, b), chance in zip(places, network.chance(strips) if strips else ()):
+        if chance >= network.threshold:
+            spans[row].append((a, b, KINDS.index("learned")))
+    return [sorted(s, key=lambda x: (x[0], x[2])) for s in spans]
 
 
 def secret_spans(text: Column | str, network: SecretNetwork | None) -> Column:
@@ -198,37 +238,31 @@ def secret_spans(text: Column | str, network: SecretNetwork | None) -> Column:
     """
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            spans, strips, places = [], [], []
-            for row, text in enumerate(texts):
-                spans.append(pattern_spans(text) if text else [])
-                for a, b in candidates(text, spans[-1]) if text and network else ():
-                    strips.append(strip(text, a, b))
-                    places.append((row, a, b))
-            for (row, a, b), chance in zip(places, network.chance(strips) if strips else ()):
-                if chance >= network.threshold:
-                    spans[row].append((a, b, KINDS.index("learned")))
-            yield pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in sorted(s, key=lambda x: (x[0], x[2]))] for s in spans])
+    def scan(texts: pd.Series) -> pd.Series:
+        found = (s for k in range(0, len(texts), TEXTS_AT_ONCE) for s in find_spans(texts.iloc[k : k + TEXTS_AT_ONCE].tolist(), network))
+        return pd.Series([[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in spans] for spans in found], dtype=object)
 
     return scan(text)
 
 
-def redacted(text: Column | str, spans: Column | str, mask: str = "[REDACTED]") -> Column:
-    """The text with every span replaced by ``mask``; overlapping spans give one mask."""
+def without_spans(text: str, spans: list[Span], mask: str) -> str:
+    """The text with ``mask`` in place of every span; overlapping spans give one mask."""
+    parts, at = [], 0
+    for start, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def masked(text: Column | str, network: SecretNetwork | None, mask: str = "[REDACTED]") -> Column:
+    """The text with every secret replaced by ``mask``, found and masked in one pass; null stays null."""
 
     @F.pandas_udf("string")
-    def redact(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for text, spans in zip(texts, found):
-            if text is not None and spans is not None and len(spans):
-                parts, at = [], 0
-                for span in spans:
-                    if span["start"] >= at:
-                        parts += [text[at : span["start"]], mask]
-                    at = max(at, span["end"])
-                text = "".join(parts) + text[at:]
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    return redact(text, spans)
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for k in range(0, len(texts), TEXTS_AT_ONCE):
+                part = texts.iloc[k : k + TEXTS_AT_ONCE].tolist()
+                yield pd.Series([without_spans(t, s, mask) if s else t for t, s in zip(part, find_spans(part, network))], dtype=object)
+
+    return clean(text)

@@ -7,12 +7,14 @@ themselves are put in order by the same induction on their first stretch (up to
 and stretches that tie are settled by the suffix array of the stretches' ranks, a text of at most half the length.
 
 Induction goes through the buckets of equal first characters.  Consecutive buckets that put no
-suffix into each other are worked on together, so even a text of ranks, which has about as many
-buckets as characters, takes few numpy calls.
+suffix into each other are worked on together, which takes few numpy calls; in short texts, where
+little is gained by that, suffixes are placed one at a time.
 """
 
 import numpy as np
 
+SHORT = 30_000
+
 
 def _by_character(characters: np.ndarray) -> np.ndarray:
     """Stable order of small non-negative numbers."""
@@ -31,8 +33,32 @@ def _rising(text: np.ndarray) -> np.ndarray:
     return np.repeat(step, np.diff(differs, prepend=-1))
 
 
+def _induce_singly(text: np.ndarray, known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The same as ``_induce``, one suffix at a time.
+
+    Every bucket of equal first characters has room for its wanted suffixes and then its known ones.
+    One pass over all buckets puts the suffix before each one it meets into the next free place of its bucket.
+    """
+    size = int(text.max()) + 1
+    room, taken = np.bincount(text[wanted], minlength=size), np.bincount(text[known], minlength=size)
+    starts = np.cumsum(room + taken) - room - taken
+    slots = np.zeros(len(known) + room.sum(), np.int64)
+    is_known = np.repeat(np.tile([False, True], size), np.stack([room, taken], axis=1).ravel())
+    slots[is_known] = known
+    slots, free, characters, follows = slots.tolist(), starts.tolist(), text.tolist(), wanted.tolist()
+    for suffix in slots:
+        # Before the first suffix stands the last one, which is never wanted.
+        if follows[suffix - 1]:
+            character = characters[suffix - 1]
+            slots[free[character]] = suffix - 1
+            free[character] += 1
+    return np.array(slots, np.int32)[~is_known]
+
+
 def _induce(text: np.ndarray, known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Order of the ``wanted`` suffixes, which are larger than their next one, from the ``known`` others in order."""
+    if len(text) < SHORT:
+        return _induce_singly(text, known, wanted)
     size = int(text.max()) + 1
     starts = np.concatenate([[0], np.cumsum(np.bincount(text[wanted], minlength=size))])
     filled = starts[:-1].copy()
