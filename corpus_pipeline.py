@@ -14,8 +14,14 @@ from synclog.llm import bpe, jobs, language, mixing, neardup, secrets
 from synclog.session import checkpoint_dir
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 1,000 at a time from now on; whole documents make batches of Spark's usual size large."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters, and those whose language stays doubtful."""
+    in_small_batches(spark)
     model = jobs.language_model(docs)
     if model is None:
         return docs
@@ -25,13 +31,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group that shares 80 % of its five-word runs."""
+    in_small_batches(spark)
     copies = neardup.near_duplicates(docs, percent=80).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask credentials in the texts; every document stays."""
-    clean = docs.withColumn("text", secrets.redacted("text", secrets.secret_spans("text", secrets.train(docs))))
+    in_small_batches(spark)
+    clean = docs.withColumn("text", secrets.masked("text", secrets.train(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -43,6 +51,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode the texts for training."""
+    in_small_batches(spark)
     encoded = docs.select("doc_id", "source", bpe.encode_text("text", jobs.tokenizer_json()).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
