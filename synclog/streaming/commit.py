@@ -1,17 +1,19 @@
 """Commit markers for per-batch outputs of streaming jobs.
 
 Each attempt at a micro-batch writes into its own fresh folder
-``<root>/batch=<id>/attempt=<uuid>/`` and then commits by creating the empty marker
-``<root>/batch=<id>/_COMMITTED_<uuid>``.  Nothing is overwritten or deleted: a replayed
-batch that finds a marker is skipped, and readers look only at committed attempts.
-Paths go through the Hadoop file system, so any shared store works.
+``<root>/batch=<id>/attempt=<uuid>/`` and then commits by creating the marker
+``<root>/batch=<id>/_COMMITTED``, which names the attempt.  A marker is never overwritten, so of
+two attempts at one batch only the first to finish counts.  A replayed batch that finds a marker is
+skipped, and readers look only at committed attempts.  Paths go through the Hadoop file system,
+so any shared store works.
 """
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-PREFIX = "_COMMITTED_"
+MARKER = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,16 +22,39 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_attempt(spark: SparkSession, root: str, batch_id: int):
-    """Folder of the committed attempt of ``batch_id``, or None."""
-    fs, p, jvm = _fs(spark, f"{root}/batch={batch_id}")
+def create_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that only one writer can create; False if it exists."""
+    fs, p, jvm = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as failure:
+        if fs.exists(p):
+            return False
+        raise failure
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text of a marker, or None without one.  A writer that stopped inside the marker leaves it empty, which is an error."""
+    fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith(PREFIX):
-            return f"{root}/batch={batch_id}/attempt={name[len(PREFIX):]}"
-    return None
+    stream = fs.open(p)
+    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    if not text:
+        raise RuntimeError(f"{path} names no attempt: its writer stopped; delete it to repeat the step")
+    return text
+
+
+def committed_attempt(spark: SparkSession, root: str, batch_id: int):
+    """Folder of the committed attempt of ``batch_id``, or None."""
+    attempt = read_marker(spark, f"{root}/batch={batch_id}/{MARKER}")
+    return attempt and f"{root}/batch={batch_id}/attempt={attempt}"
 
 
 def new_attempt(root: str, batch_id: int):
@@ -38,9 +63,9 @@ def new_attempt(root: str, batch_id: int):
     return f"{root}/batch={batch_id}/attempt={a}", a
 
 
-def commit(spark: SparkSession, root: str, batch_id: int, attempt: str):
-    fs, p, _ = _fs(spark, f"{root}/batch={batch_id}/{PREFIX}{attempt}")
-    fs.create(p, False).close()
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> bool:
+    """Make ``attempt`` the one that counts; False if another one was first."""
+    return create_marker(spark, f"{root}/batch={batch_id}/{MARKER}", attempt)
 
 
 def committed_batches(spark: SparkSession, root: str):

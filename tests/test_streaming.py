@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from synclog.operators import files as FO
@@ -25,27 +26,24 @@ def _split_copy(spark, src, folder, pieces):
                 shutil.copy(os.path.join(folder, f"p{i}", f), os.path.join(folder, f"cmd-{i:03d}.parquet"))
 
 
-def test_command_stream_equals_batch_across_restart(spark, sf001):
-    work = tempfile.mkdtemp(prefix="synclog-stream-")
-    src = os.path.join(work, "in")
-    os.makedirs(src)
-    _split_copy(spark, os.path.join(sf001, "file_commands.parquet"), src, 3)
+@pytest.mark.parametrize("arrival", [[0, 1, 2], [2, 0, 1]])
+def test_command_stream_equals_batch_in_any_order_across_restarts(spark, sf001, tmp_path, arrival):
+    src, pieces = tmp_path / "in", tmp_path / "pieces"
+    src.mkdir(), pieces.mkdir()
+    _split_copy(spark, os.path.join(sf001, "file_commands.parquet"), str(pieces), 3)
     cat, jr = os.path.join(sf001, "file_catalog.parquet"), os.path.join(sf001, "change_journal.parquet")
-    state, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
-    q = SC.start_command_stream(spark, src, cat, jr, state, ckpt, file_glob="cmd-*.parquet",
-                                available_now=True, max_files_per_trigger=1)
-    q.awaitTermination()
-    q = SC.start_command_stream(spark, src, cat, jr, state, ckpt, file_glob="cmd-*.parquet", available_now=True)
-    q.awaitTermination()
-    streamed = {r["seq"]: (r["status"], r["journalid"]) for r in SC.stream_outcomes(spark, state).collect()}
-    outcomes, batch, _ = FO.batch_statuses(spark.read.parquet(cat), spark.read.parquet(os.path.join(sf001, "file_commands.parquet")),
-                                           spark.read.parquet(jr))
+    state = str(tmp_path / "state")
+    for turn in arrival:  # one file per run of the stream
+        shutil.copy(pieces / f"cmd-{turn:03d}.parquet", src)
+        SC.start_command_stream(spark, str(src), cat, state, str(tmp_path / "ckpt"), file_glob="cmd-*.parquet", available_now=True).awaitTermination()
+    streamed = {r["seq"]: (r["status"], r["journalid"]) for r in SC.stream_outcomes(spark, jr, state).collect()}
+    outcomes, batch, accepted = FO.batch_statuses(
+        spark.read.parquet(cat), spark.read.parquet(os.path.join(sf001, "file_commands.parquet")), spark.read.parquet(jr))
     assert streamed == {r["seq"]: (r["status"], r["journalid"]) for r in outcomes.collect()}
-    a = {r["fileuid"]: tuple(r) for r in SC.stream_catalog(spark, state).collect()}
-    b = {r["fileuid"]: tuple(r) for r in batch.snapshot.collect()}
-    assert a == b
-    streamed_ids = sorted(r["journalid"] for r in SC.stream_journal(spark, state).collect())
-    assert streamed_ids == sorted(v[1] for v in streamed.values() if v[1] is not None)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(SC.stream_catalog(spark, cat, state)) == rows(batch.snapshot)
+    entries = FO.journal_entries(accepted)
+    assert rows(SC.stream_journal(spark, jr, state).select(*entries.columns)) == rows(entries)
 
 
 def test_follow_equals_latest_per_file(spark, sf001):
