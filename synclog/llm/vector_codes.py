@@ -147,7 +147,8 @@ def _entry_sums(parts: int, entries: int, width: int):
                 for k in range(width):
                     total[p, :, k] += np.bincount(own[:, p], x[:, p, k], entries).astype(np.int64)
         part, entry = np.nonzero(count)
-        yield pd.DataFrame({"part": part, "entry": entry, "n": count[part, entry], "total": list(total[part, entry])})
+        if len(part):
+            yield pd.DataFrame({"part": part, "entry": entry, "n": count[part, entry], "total": list(total[part, entry])})
 
     return sums
 
