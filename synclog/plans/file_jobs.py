@@ -1,5 +1,8 @@
 """File catalog jobs over the service's tables."""
 
+import os
+import uuid
+
 from pyspark.sql import functions as F
 
 from synclog.functions.payload import change_payload
@@ -7,6 +10,8 @@ from synclog.operators import files as FO
 from synclog.operators.file_commands import ACCEPTED_STATUS, validate_file_commands
 from synclog.plans.publish import published
 from synclog.schemas import FILE_COLUMNS
+from synclog.session import checkpoint_dir
+from synclog.sources import journal_log
 from synclog.sources.tables import read_table
 
 
@@ -29,10 +34,14 @@ def file_command_batch_apply(spark, d, out=None):
     return stored["outcomes"]
 
 
-def journal_append(spark, d, out=None):
-    """The journal entries the batch appends, numbered after the existing journal, and stored beside it."""
-    _, _, with_ids = FO.batch_statuses(_cat(spark, d), _cmds(spark, d), read_table(spark, d, "change_journal"))
-    return published(spark, {"journal": FO.journal_entries(with_ids)}, out)["journal"]
+def journal_append(spark, d, log=None):
+    """The journal entries of the batch, appended to the journal that the table and the folder ``log`` hold together.
+
+    Runs with one ``log`` never share an id.  By default the log is a fresh folder on the shared checkpoint store.
+    """
+    journal = read_table(spark, d, "change_journal")
+    _, _, accepted = FO.batch_statuses_from(_cat(spark, d), _cmds(spark, d), 0)
+    return journal_log.append(spark, journal, FO.journal_entries(accepted), log or os.path.join(checkpoint_dir(spark), f"journal-{uuid.uuid4().hex}"))
 
 
 def change_payload_job(spark, d):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from synclog.operators import journal as J
 from synclog.plans.publish import published
+from synclog.sources import journal_log
 from synclog.sources.tables import read_table
 
 
@@ -24,19 +25,25 @@ def sample_request(spark: SparkSession, tables_dir: str, mode=None) -> dict:
     return {"cursor": r["cursor"], "device": r["deviceuid"], "account": r["accountuid"], "files": r["fileuids"]}
 
 
-def journal_since(spark, tables_dir):
+def _journal(spark, tables_dir, log):
+    """The journal table with what jobs have appended to the folder ``log``."""
+    journal = read_table(spark, tables_dir, "change_journal")
+    return journal.unionByName(journal_log.appended(spark, log)) if log else journal
+
+
+def journal_since(spark, tables_dir, log=None):
     p = sample_request(spark, tables_dir)
-    return J.journal_since(read_table(spark, tables_dir, "change_journal"), p["cursor"], p["device"], p["account"], p["files"])
+    return J.journal_since(_journal(spark, tables_dir, log), p["cursor"], p["device"], p["account"], p["files"])
 
 
-def journal_tail(spark, tables_dir):
+def journal_tail(spark, tables_dir, log=None):
     p = sample_request(spark, tables_dir, "tail")
-    return J.journal_tail(read_table(spark, tables_dir, "change_journal"), p["cursor"], p["device"], p["account"], p["files"])
+    return J.journal_tail(_journal(spark, tables_dir, log), p["cursor"], p["device"], p["account"], p["files"])
 
 
-def journal_latest(spark, tables_dir):
+def journal_latest(spark, tables_dir, log=None):
     p = sample_request(spark, tables_dir, "latest")
-    return J.journal_latest(read_table(spark, tables_dir, "change_journal"), p["cursor"], p["device"], p["account"], p["files"])
+    return J.journal_latest(_journal(spark, tables_dir, log), p["cursor"], p["device"], p["account"], p["files"])
 
 
 def journal_high_water(spark, tables_dir):
