@@ -12,6 +12,9 @@ so it costs one piece per task.  Where one anchor has very many different pieces
 of a common passage, these are cut again at longer anchors, which fewer of them share.
 """
 
+import gc
+import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from synclog.llm.suffix_arrays import common_prefixes, suffix_array
 from synclog.llm.words import mixed
-from synclog.session import materialize
+from synclog.session import checkpoint_dir
 
 ANCHORS_AT_ONCE = 500_000
 PIECE_BYTES_AT_ONCE = 32_000_000
@@ -194,33 +197,61 @@ def _shard(window: int):
     return repeats
 
 
-def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """(id, version, spans): byte spans of each text covered by repeated strings, as ``start << 32 | end``.
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows below the shared checkpoint folder, compressed and by column, and read them again.
 
-    ``texts`` has a non-null id, the text and its hash ``version``.
+    The shuffles behind them are of no more use.  Spark deletes their files once the driver has collected
+    the objects that stand for them, which on its own it might do only after the disks are full.
     """
+    spark = rows.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(path)
+    del rows
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
+
+
+def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
+    """The pieces whose anchor occurs more than once, as ``_merged`` gives them."""
     anchors = texts.mapInPandas(_anchors(window, window // 4), "anchor long, salt int, copies int, id long, version long, span long")
     shared = anchors.withColumn("n", F.sum("copies").over(Window.partitionBy("anchor", "salt"))).filter("n > 1")
     of_text = shared.groupBy("id", "version").agg(F.collect_set(F.struct("span", "anchor")).alias("found"))
     located = texts.join(of_text, ["id", "version"]).select("id", "version", "text", F.col("found.span").alias("spans"), F.col("found.anchor").alias("anchors"))
-    pieces = materialize(located.mapInPandas(_texts_of_pieces, _PIECES))
+    return located.mapInPandas(_texts_of_pieces, _PIECES)
+
+
+def _cut_where_large(pieces: DataFrame, window: int, anchor: int) -> DataFrame | None:
+    """The pieces, those of anchors with much text cut again at longer anchors; None if there are no such anchors."""
+    sizes = pieces.filter("piece is not null").groupBy(F.col("anchor").alias("of")).agg(F.sum(F.octet_length("piece")).alias("size"))
+    large = sizes.filter(F.col("size") > ANCHOR_BYTES).select("of")
+    count = large.count()
+    if not count:
+        return None
+    large = F.broadcast(large) if count <= 100_000 else large
+    again = pieces.filter("piece is not null").join(large, F.col("anchor") == F.col("of"), "left_semi")
+    rest = pieces.join(large, (F.col("anchor") == F.col("of")) & F.col("piece").isNotNull(), "left_anti")
+    return rest.unionByName(again.select(*pieces.columns).mapInPandas(_cut_again(window, anchor), _PIECES))
+
+
+def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    """(id, version, spans): byte spans of each text covered by repeated strings, as ``start << 32 | end``.
+
+    ``texts`` has a non-null id, the text and its hash ``version``.
+    """
+    pieces = stored(_shared_pieces(texts, window), "pieces")
     for anchor in (window - window // 25, window):
-        sizes = pieces.filter("piece is not null").groupBy(F.col("anchor").alias("of")).agg(F.sum(F.octet_length("piece")).alias("size"))
-        large = sizes.filter(F.col("size") > ANCHOR_BYTES).select("of")
-        count = large.count()
-        if not count:
+        again = _cut_where_large(pieces, window, anchor)
+        if again is None:
             break
-        large = F.broadcast(large) if count <= 100_000 else large
-        again = pieces.filter("piece is not null").join(large, F.col("anchor") == F.col("of"), "left_semi")
-        rest = pieces.join(large, (F.col("anchor") == F.col("of")) & F.col("piece").isNotNull(), "left_anti")
-        pieces = materialize(rest.unionByName(again.select(*pieces.columns).mapInPandas(_cut_again(window, anchor), _PIECES)))
+        pieces = stored(again, "pieces")
     known = pieces.filter("piece is null").select("id", "version", (F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("span"))
     shards = max(1, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_TEXT_BYTES)
     placed = pieces.filter("piece is not null").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     # Work on a shard grows faster than its bytes suggest, so tasks are dealt by number.
     placed = placed.repartition(-(-shards // SHARDS_AT_ONCE), "shard")
     found = placed.groupBy("shard").applyInPandas(_shard(window), "id long, version long, span long")
-    return known.unionByName(found).groupBy("id", "version").agg(F.collect_set("span").alias("spans"))
+    return stored(known.unionByName(found).groupBy("id", "version").agg(F.collect_set("span").alias("spans")), "spans")
 
 
 def _without_spans(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
