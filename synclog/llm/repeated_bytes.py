@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from synclog.llm.suffix_arrays import common_prefixes, suffix_array
@@ -198,18 +198,21 @@ def _shard(window: int):
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows below the shared checkpoint folder, compressed and by column, and read them again.
-
-    The shuffles behind them are of no more use.  Spark deletes their files once the driver has collected
-    the objects that stand for them, which on its own it might do only after the disks are full.
-    """
+    """Write rows below the shared checkpoint folder, compressed and by column, and read them again."""
     spark = rows.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
     rows.write.parquet(path)
-    del rows
+    return spark.read.parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let go of shuffles that no live DataFrame needs.
+
+    Spark deletes their files once the driver has collected the objects that stand for them, which on
+    its own it might do only after the disks are full.
+    """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
-    return spark.read.parquet(path)
 
 
 def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
@@ -240,6 +243,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     ``texts`` has a non-null id, the text and its hash ``version``.
     """
     pieces = stored(_shared_pieces(texts, window), "pieces")
+    release_shuffles(texts.sparkSession)
     for anchor in (window - window // 25, window):
         again = _cut_where_large(pieces, window, anchor)
         if again is None:
@@ -283,6 +287,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 200) -> DataFrame:
     # Equal texts have equal spans, so the id only keeps apart texts whose hashes agree by chance.
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("id"), "text", F.xxhash64("text").alias("version"))
     spans = repeated_spans(texts.drop("doc_id").filter(F.octet_length("text") >= window), window)
+    release_shuffles(docs.sparkSession)
     without_spans = F.pandas_udf(_without_spans, "n_bytes long, n_removed long, n_spans long, kept binary")
     with_spans = texts.join(spans, ["id", "version"], "left")
     return with_spans.select("doc_id", without_spans("text", "spans").alias("kept")).select("doc_id", "kept.*")

@@ -1,9 +1,8 @@
 """Remove passages that an earlier document already has.
 
-Seed and extend: every run of ``window`` words is anchored at its smallest short run
-(winnowing), so equal passages choose equal anchors whatever surrounds them.  Documents are
-joined on their anchors; an anchor carries the hashes of the windows that reach to its left and
-right, and matches extend as far as these agree.  Overlapping matches merge into maximal repeats.
+Every run of ``window`` words is anchored at its smallest short run (winnowing), so equal passages
+choose equal anchors whatever surrounds them.  The anchor decides the bucket in which the hashes of all
+its windows are compared; windows that follow each other merge into maximal repeats.
 
 Within one task a repeated window is sent on once, for its smallest document, and settled
 for the others on the spot, so a passage that a third of all documents share costs one entry
