@@ -4,13 +4,16 @@ An upload is opened by a start with at least two parts, and closed by a successf
 complete or an abort.  Whether a complete's manifest is acceptable does not depend on
 the upload's state (the part store is given), so manifests are checked with joins, and
 the open/closed state before each event is a running ``last(..., ignorenulls)`` over the
-upload's events in seq order.  Assembled objects are the listed parts' bytes in part
-order; bytes move only after the manifests have been validated on sizes and ETags.
+upload's events in seq order.  An object is the listed parts' bytes in part order.  It is
+handled as pieces, never as one value, so it may have any size; bytes move only after the
+manifests have been validated on sizes and ETags.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from synclog.operators.chunks import digests
+
 DEFAULT_MIN_PART_BYTES = 5 * 1024 * 1024
 
 
@@ -77,38 +80,39 @@ def replay_uploads(events: DataFrame, parts: DataFrame, min_part_bytes: int = DE
     return with_state.withColumn("status", status.cast("int"))
 
 
-def assemble(completes: DataFrame, parts: DataFrame) -> DataFrame:
-    """Bytes of each accepted complete: the listed parts' data in ascending part order."""
+def listed_pieces(completes: DataFrame, parts: DataFrame) -> DataFrame:
+    """The listed parts of each accepted complete as pieces of its object, keyed by seq.
+
+    Places are worked out on sizes; bytes move once, to the entries that list them.  Identical
+    copies of a part count once.  An empty object keeps one empty piece.
+    """
+    part_key = ["uploadid", "part", "etag"]
     entries = completes.select("seq", "uploadid", F.explode("manifest").alias("m")).select(
         "seq", "uploadid", F.col("m.part").alias("part"), F.col("m.etag").alias("etag"))
-    pieces = entries.join(parts.select("uploadid", "part", "etag", "data"), ["uploadid", "part", "etag"])
-    # As a set, since a part may be stored in several identical copies.
-    glued = pieces.groupBy("seq").agg(F.array_sort(F.collect_set(F.struct("part", "data"))).alias("ps"))
-    data = F.aggregate("ps", F.lit(b"").cast("binary"), lambda acc, p: F.concat(acc, p["data"]))
-    return glued.select("seq", data.alias("data"))
+    sizes = parts.groupBy(*part_key).agg(F.max(F.octet_length("data")).cast("long").alias("bytes"))
+    whole = Window.partitionBy("seq")
+    upto = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = entries.join(sizes, part_key).select(
+        "seq", *part_key, "bytes", (F.sum("bytes").over(upto) - F.col("bytes")).alias("start"),
+        F.sum("bytes").over(whole).alias("object_size"), (F.min("part").over(whole) == F.col("part")).alias("first"))
+    placed = placed.filter((F.col("bytes") > 0) | (F.col("first") & (F.col("object_size") == 0)))
+    stored = parts.select(*part_key, "data").dropDuplicates(part_key)
+    return placed.join(stored, part_key).select("seq", "start", "data", "object_size")
 
 
 def multipart_complete(events: DataFrame, parts: DataFrame, min_part_bytes: int = DEFAULT_MIN_PART_BYTES) -> DataFrame:
     """One row per complete event: status, and the object's size and SHA-256 when accepted."""
-    replay = replay_uploads(events, parts, min_part_bytes)
-    comp = replay.filter(F.col("action") == "complete")
-    ok = comp.filter(F.col("status") == 200)
-    objs = assemble(ok, parts)
-    j = comp.join(objs, "seq", "left")
-    return j.select("seq", "uploadid", "name", "status",
-                    F.when(F.col("status") == 200, F.octet_length("data").cast("long")).alias("size"),
-                    F.when(F.col("status") == 200, F.upper(F.sha2("data", 256))).alias("sha256"))
+    comp = replay_uploads(events, parts, min_part_bytes).filter(F.col("action") == "complete")
+    objects = digests(listed_pieces(comp.filter(F.col("status") == 200), parts), "seq")
+    return comp.join(objects, "seq", "left").select(
+        "seq", "uploadid", "name", "status", F.col("object_size").alias("size"), F.col("object_sha256").alias("sha256"))
 
 
-def completed_objects(events: DataFrame, parts: DataFrame, min_part_bytes: int = DEFAULT_MIN_PART_BYTES) -> DataFrame:
-    """Per object name, the bytes of its accepted complete with the largest seq."""
-    replay = replay_uploads(events, parts, min_part_bytes)
-    ok = replay.filter((F.col("action") == "complete") & (F.col("status") == 200))
-    last = ok.groupBy("name").agg(F.max_by(F.struct("seq", "event_time"), F.col("seq")).alias("l"))
-    last = last.select("name", F.col("l.seq").alias("seq"), F.col("l.event_time").alias("event_time"))
-    winners = ok.join(last.select("seq"), "seq", "left_semi")
-    objs = assemble(winners, parts)
-    return last.join(objs, "seq").select("name", "seq", "event_time", "data")
+def last_completes(events: DataFrame, parts: DataFrame, min_part_bytes: int = DEFAULT_MIN_PART_BYTES) -> DataFrame:
+    """Per object name, its accepted complete with the largest seq."""
+    ok = replay_uploads(events, parts, min_part_bytes).filter((F.col("action") == "complete") & (F.col("status") == 200))
+    last = ok.groupBy("name").agg(F.max_by(F.struct("seq", "event_time", "uploadid", "manifest"), F.col("seq")).alias("l"))
+    return last.select("name", "l.*")
 
 
 def multipart_abort(events: DataFrame, parts: DataFrame, min_part_bytes: int = DEFAULT_MIN_PART_BYTES) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from synclog.operators import chunks as C
 from synclog.operators import multipart as M
 from synclog.plans.publish import published
 from synclog.sources import objects as O
@@ -12,6 +13,8 @@ from synclog.sources.tables import read_table
 REPLAY_MIN_PART_BYTES = 256
 # Number of parts the split job cuts every stored object into.
 SPLIT_PARTS = 3
+# Chunk size for replaying the stored objects, most of which have one or two kilobytes.
+REPLAY_CHUNK_BYTES = 1024
 
 
 def _ev(spark, d):
@@ -60,25 +63,45 @@ def object_delete(spark, d, out=None):
     return O.object_scan(left, with_data=False)
 
 
-def _stored_after_uploads(spark, d):
-    done = M.completed_objects(_ev(spark, d), _parts(spark, d), REPLAY_MIN_PART_BYTES)
-    return done, O.object_put(_objs(spark, d), done)
+def _store_uploads(spark, d, out, chunk_bytes, more=None):
+    """Publish the object store after every accepted upload: its chunks, and each object's size and hash."""
+    def tables():
+        done = M.last_completes(_ev(spark, d), _parts(spark, d), REPLAY_MIN_PART_BYTES)
+        untouched = _objs(spark, d).join(done.select("name"), "name", "left_anti")
+        pieces = M.listed_pieces(done, _parts(spark, d)).join(done.select("seq", "name"), "seq")
+        uploaded = C.joined(C.cut(pieces, chunk_bytes))
+        chunks = C.cut(C.whole_objects(untouched), chunk_bytes).unionByName(uploaded)
+        return {"chunks": chunks, "objects": lambda stored: C.digests(stored["chunks"]), **(more(done) if more else {})}
 
+    return published(spark, tables, out)
 
-def object_put(spark, d, out=None):
-    """The object store after every accepted upload, as published."""
-    _, objs = _stored_after_uploads(spark, d)
-    objs = published(spark, {"objects": objs}, out)["objects"]
-    return objs.select("name", F.octet_length("data").cast("long").alias("size"),
-                       F.upper(F.sha2("data", 256)).alias("sha256"))
 
+def large_object_store(spark, d, out=None, chunk_bytes=REPLAY_CHUNK_BYTES):
+    """The object store after every accepted upload as numbered chunks, for objects of any size."""
+    stored = _store_uploads(spark, d, out, chunk_bytes)
+    chunks = stored["chunks"].select("name", "chunk", "data", F.octet_length("data").cast("long").alias("size"))
+    return chunks.join(stored["objects"], "name")
 
-def content_upload_flow(spark, d, out=None):
+
+def object_put(spark, d, out=None, chunk_bytes=C.CHUNK_BYTES):
+    """Size and hash of every object after every accepted upload; the store is published in chunks."""
+    objects = _store_uploads(spark, d, out, chunk_bytes)["objects"]
+    return objects.select("name", F.col("object_size").alias("size"), F.col("object_sha256").alias("sha256"))
+
+
+def content_upload_flow(spark, d, out=None, chunk_bytes=C.CHUNK_BYTES):
     """Assemble accepted uploads, publish the object store and the registry with them, and report each name."""
-    done, objs = _stored_after_uploads(spark, d)
-    reg = done.select("name", F.octet_length("data").cast("long").alias("size"),
-                      F.col("event_time").alias("createtime"),
-                      (F.col("name") == F.upper(F.sha2("data", 256))).alias("verified"))
-    old = read_table(spark, d, "content_registry").join(reg.select("name"), "name", "left_anti")
-    registry = old.select("name", "size", "createtime").unionByName(reg.select("name", "size", "createtime"))
-    return published(spark, {"objects": objs, "contents": registry, "registered": reg}, out)["registered"]
+    def registry(done):
+        def registered(stored):
+            sizes = stored["objects"].join(done.select("name", "event_time"), "name")
+            return sizes.select("name", F.col("object_size").alias("size"), F.col("event_time").alias("createtime"),
+                                (F.col("name") == F.col("object_sha256")).alias("verified"))
+
+        def contents(stored):
+            new = stored["registered"].select("name", "size", "createtime")
+            old = read_table(spark, d, "content_registry").join(new.select("name"), "name", "left_anti")
+            return old.select(*new.columns).unionByName(new)
+
+        return {"registered": registered, "contents": contents}
+
+    return _store_uploads(spark, d, out, chunk_bytes, registry)["registered"]

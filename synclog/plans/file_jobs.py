@@ -25,13 +25,15 @@ def _cmds(spark, d):
 
 def file_command_batch_apply(spark, d, out=None):
     """Status and journal id of every distinct command; the new catalog and journal entries are published with them."""
-    outcomes, batch, with_ids = FO.batch_statuses(_cat(spark, d), _cmds(spark, d), read_table(spark, d, "change_journal"))
-    stored = published(spark, {
-        "outcomes": outcomes.select("seq", "status", "journalid"),
-        "catalog": batch.snapshot.select(*FILE_COLUMNS),
-        "journal": FO.journal_entries(with_ids),
-    }, out)
-    return stored["outcomes"]
+    def tables():
+        outcomes, batch, with_ids = FO.batch_statuses(_cat(spark, d), _cmds(spark, d), read_table(spark, d, "change_journal"))
+        return {
+            "outcomes": outcomes.select("seq", "status", "journalid"),
+            "catalog": batch.snapshot.select(*FILE_COLUMNS),
+            "journal": FO.journal_entries(with_ids),
+        }
+
+    return published(spark, tables, out)["outcomes"]
 
 
 def journal_append(spark, d, log=None):

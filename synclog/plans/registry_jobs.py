@@ -21,8 +21,11 @@ def _acmds(spark, d):
 
 def account_command_apply(spark, d, out=None):
     """The account registry after the whole command log, published with every command's status."""
-    statuses, final = A.apply_account_commands(_reg(spark, d), _acmds(spark, d))
-    return published(spark, {"accounts": final, "statuses": statuses}, out)["accounts"]
+    def tables():
+        statuses, final = A.apply_account_commands(_reg(spark, d), _acmds(spark, d))
+        return {"accounts": final, "statuses": statuses}
+
+    return published(spark, tables, out)["accounts"]
 
 
 def _account_op(spark, d, op):

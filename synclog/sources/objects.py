@@ -24,9 +24,9 @@ def object_scan(objects: DataFrame, names: DataFrame = None, with_data: bool = T
 
 
 def object_put(objects: DataFrame, written: DataFrame) -> DataFrame:
-    """Objects after writes: a written name replaces the stored object of that name."""
+    """Objects after writes, whole or in chunks: a written name replaces all that is stored under it."""
     kept = objects.join(written.select("name"), "name", "left_anti")
-    return kept.select("name", "data").unionByName(written.select("name", "data"))
+    return kept.select(*written.columns).unionByName(written)
 
 
 def object_delete(objects: DataFrame, names: DataFrame) -> DataFrame:

@@ -68,6 +68,12 @@ def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> bool:
     return create_marker(spark, f"{root}/batch={batch_id}/{MARKER}", attempt)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder``."""
+    fs, p, _ = _fs(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def committed_batches(spark: SparkSession, root: str):
     """Sorted (batch id, attempt folder) of every committed batch under ``root``."""
     fs, p, _ = _fs(spark, root)

@@ -5,6 +5,7 @@ import hashlib
 import pytest
 from conftest import duck_rows, same_rows
 
+from synclog.operators import chunks as C
 from synclog.operators import multipart as M
 from synclog.plans import blob_jobs
 from synclog.plans.reference_sql import statement
@@ -73,9 +74,31 @@ def test_object_put_last_write_wins(spark):
     assert left == {"b"}
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 1000])
+def test_chunks_join_to_the_object_and_its_hash(spark, chunk_bytes):
+    # Made-up uploads: parts of uneven sizes (one stored twice), one of two empty parts, one of a single byte.
+    bodies = {1: [bytes(range(256)), b"", b"ab" * 9, b"z"], 2: [b"", b""], 3: [b"q"]}
+    etag = lambda data: hashlib.md5(data).hexdigest()
+    stored = [(f"u{seq}", i, data, etag(data)) for seq, parts in bodies.items() for i, data in enumerate(parts, 1)]
+    parts = spark.createDataFrame(stored + stored[:1], "uploadid string, part int, data binary, etag string")
+    completes = spark.createDataFrame([(seq, f"u{seq}", [(i, etag(data)) for i, data in enumerate(ps, 1)][::-1]) for seq, ps in bodies.items()],
+                                      "seq long, uploadid string, manifest array<struct<part:int,etag:string>>")
+    pieces = M.listed_pieces(completes, parts)
+    chunks = C.joined(C.cut(pieces, chunk_bytes, "seq"), "seq")
+    rows = chunks.orderBy("seq", "chunk").collect()
+    for seq, ps in bodies.items():
+        whole = b"".join(ps)
+        mine = [r for r in rows if r["seq"] == seq]
+        assert [bytes(r["data"]) for r in mine] == [whole[i:i + chunk_bytes] for i in range(0, max(len(whole), 1), chunk_bytes)]
+        assert [r["chunk"] for r in mine] == list(range(1, len(mine) + 1))
+    want = {seq: (len(b"".join(ps)), hashlib.sha256(b"".join(ps)).hexdigest().upper()) for seq, ps in bodies.items()}
+    for source in (pieces, chunks):
+        assert {r["seq"]: (r["object_size"], r["object_sha256"]) for r in C.digests(source, "seq").collect()} == want
+
+
 @pytest.mark.parametrize("name", ["multipart_split", "multipart_complete", "multipart_abort", "multipart_incomplete",
                                   "upload_session_status", "object_scan", "object_delete", "object_put",
-                                  "content_upload_flow"])
+                                  "content_upload_flow", "large_object_store"])
 def test_jobs_match_sql(spark, sf001, name):
     got = getattr(blob_jobs, name)(spark, sf001).collect()
     assert same_rows(got, duck_rows(sf001, statement(name)))

@@ -19,6 +19,8 @@ def test_a_run_is_published_once_and_whole(spark, tmp_path):
         published(spark, {"a": good, "b": bad}, str(tmp_path / "out"))
     assert published(spark, {"a": good}, str(tmp_path / "out"))["a"].count() == 3
     assert published(spark, {"a": spark.range(9)}, str(tmp_path / "out"))["a"].count() == 3
+    # The function stands for costly work, which a published run must not repeat.
+    assert published(spark, lambda: pytest.fail("computed again"), str(tmp_path / "out"))["a"].count() == 3
 
 
 def test_streams_read_files_and_folders_alike(spark, data_root, tmp_path):
