@@ -55,13 +55,13 @@ def _accepted_keys(op: Column) -> Column:
     )
 
 
-def _json_pairs(body: Column) -> Column:
+def _json_pairs(body: Column, keep_nulls: bool) -> Column:
     """Array of (k, v) from a JSON object body, or null when it is not exactly one object."""
     ok = is_json_object(body)
     m = F.from_json(body, "map<string,string>", STRICT_JSON)
     entries = F.map_entries(m)
-    raw_null = F.lit("null")
-    pairs = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), F.coalesce(e["value"], raw_null).alias("v")))
+    value = lambda e: e["value"] if keep_nulls else F.coalesce(e["value"], F.lit("null"))
+    pairs = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), value(e).alias("v")))
     return F.when(ok, pairs)
 
 
@@ -83,12 +83,15 @@ def _form_pairs(body: Column) -> Column:
     return F.when(ok, pairs)
 
 
-def request_decode(raw: DataFrame) -> DataFrame:
-    """One row per request: op, path_arg, status (400 when undecodable), fields, dropped, ifmatch."""
+def request_decode(raw: DataFrame, keep_nulls: bool = False) -> DataFrame:
+    """One row per request: op, path_arg, status (400 when undecodable), fields, dropped, ifmatch.
+
+    A JSON null becomes the text ``null``, or stays a null with ``keep_nulls``.
+    """
     op, arg = route_op(F.col("route"))
     ctype = F.lower(F.trim(F.split(F.coalesce(F.col("content_type"), F.lit("")), ";").getItem(0)))
     pairs = (
-        F.when(ctype == "application/json", _json_pairs(F.col("body")))
+        F.when(ctype == "application/json", _json_pairs(F.col("body"), keep_nulls))
         .when(ctype == "application/x-www-form-urlencoded", _form_pairs(F.col("body")))
     )
     base = raw.select("seq", "received_at", "ifmatch", op.alias("op"), arg.alias("path_arg"), pairs.alias("pairs"),
@@ -114,6 +117,11 @@ def request_decode(raw: DataFrame) -> DataFrame:
     )
 
 
+def whole_number(text: Column) -> Column:
+    """A 64-bit integer from an optional minus and digits, else null."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
+
+
 _BOOL = ("isdir", "islink")
 _INT = ("filesize", "changetime", "modifytime", "accesstime", "createtime")
 _TEXT = ("fileuid", "accountuid", "deviceuid", "checksum", "userattr", "attrhash")
@@ -137,7 +145,7 @@ def file_command_ingest(raw: DataFrame) -> DataFrame:
         bad.append((k, t.isNotNull() & ~t.isin("true", "false")))
     for k in _INT:
         t = F.element_at(f, F.lit(k))
-        v = F.when(t.rlike(r"\A-?[0-9]+\z"), t.try_cast("bigint"))
+        v = whole_number(t)
         typed[k] = v
         bad.append((k, t.isNotNull() & v.isNull()))
     bad.append(("body", F.col("status") == 400))
