@@ -73,3 +73,20 @@ def range_rank(df: DataFrame, order_cols, rank_name: str = "rank", num_partition
         .withColumn(rank_name, (F.col("__off") + local + 1).cast("long"))
         .drop("__pid", "__mid", "__off")
     )
+
+
+def last_before(df: DataFrame, order_col: str, partition_cols, values: dict, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add for each name in ``values`` its newest non-null value among the earlier rows of the same key.
+
+    ``values`` maps names to Columns; ``order_col`` is an integer unique within each key.  As above,
+    a key is cut into blocks, and only one row per block tells the later ones what came before.
+    """
+    parts, blk = list(partition_cols), "__blk"
+    own = {f"__own_{name}": value for name, value in values.items()}
+    rows = df.withColumns({blk: F.floor(F.col(order_col) / F.lit(block)), **own})
+    newest = rows.groupBy(*parts, blk).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c) for c in own])
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = newest.select(*parts, blk, *[F.last(f"__own_{n}", ignorenulls=True).over(earlier(parts, blk)).alias(f"__old_{n}") for n in values])
+    within = {n: F.last(f"__own_{n}", ignorenulls=True).over(earlier([*parts, blk], order_col)) for n in values}
+    found = rows.withColumns(within).join(carried, [*parts, blk])
+    return found.withColumns({n: F.coalesce(n, f"__old_{n}") for n in values}).drop(blk, *own, *[f"__old_{n}" for n in values])
