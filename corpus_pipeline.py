@@ -45,8 +45,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat each document as often as the target weights of its source ask for."""
-    mixed = mixing.mix(docs)
-    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select(*docs.columns)
+    mixed = mixing.mix(docs, name="__mix")
+    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__mix.copies").cast("int")))).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -87,16 +87,17 @@ def source_plan(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epoc
     return targets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "source_size", "target", "whole", "cut")
 
 
-def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, source) with a struct column ``mix``: size, source_size, target, copies.
+def mix(docs: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 0, name: str = "mix") -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, source) with a struct column ``name``: size, source_size, target, copies.
 
     ``copies`` says how often the mix takes the row.  Null texts have size 0.  Equal rows have
-    the same place and are taken alike.  An empty table gives an empty mix.
+    the same place and are taken alike.  An empty table gives an empty mix.  A column that is
+    called ``name`` already is replaced; all others stay.
     """
-    plan = materialize(source_plan(docs, weights, share, max_epochs, seed).select(F.struct("*").alias("plan")))
-    plan_bytes = plan.agg(F.sum(F.coalesce(F.octet_length("plan.source"), F.lit(0)) + 64)).first()[0] or 0
+    plan = materialize(source_plan(docs, weights, share, max_epochs, seed).select(F.struct("*").alias("__plan")))
+    plan_bytes = plan.agg(F.sum(F.coalesce(F.octet_length("__plan.source"), F.lit(0)) + 64)).first()[0] or 0
     if plan_bytes <= SENT_PLAN_BYTES:
         plan = F.broadcast(plan)
-    once_more = F.coalesce(_place(seed) <= F.col("plan.cut"), F.lit(False)).cast("long")
-    mixed = F.struct(word_count().alias("size"), "plan.source_size", "plan.target", (F.col("plan.whole") + once_more).alias("copies"))
-    return docs.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))).withColumn("mix", mixed).drop("plan")
+    once_more = F.coalesce(_place(seed) <= F.col("__plan.cut"), F.lit(False)).cast("long")
+    mixed = F.struct(word_count().alias("size"), "__plan.source_size", "__plan.target", (F.col("__plan.whole") + once_more).alias("copies"))
+    return docs.join(plan, F.col("source").eqNullSafe(F.col("__plan.source"))).withColumn(name, mixed).drop("__plan")
