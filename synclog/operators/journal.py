@@ -207,13 +207,29 @@ def sync_request_status(requests: DataFrame) -> DataFrame:
     )
 
 
+def _answer_entries(journal: DataFrame, keys, limit: int) -> DataFrame:
+    """Per ``keys`` the entries that can be among the ``limit`` newest of a request, whichever device it leaves out.
+
+    A request leaves out one device only.  Of the ``limit`` newest entries of each device it skips at most ``limit``,
+    so its answer is found in the newest ``2 * limit`` of these.  A join on the keys therefore does not
+    grow with the history of a hot file or account.  ``__n`` counts from the newest.
+    """
+    def position(*by):
+        return F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("journalid")))
+
+    ends = journal.withColumn("__n", position(*keys, "__d")).filter(F.col("__n") <= limit)
+    return ends.withColumn("__n", position(*keys)).filter(F.col("__n") <= 2 * limit)
+
+
 def sync_fanout(journal: DataFrame, requests: DataFrame, tail_limit: int = TAIL_LIMIT) -> DataFrame:
     """Answer a whole table of sync requests with joins instead of one query per request.
 
-    Requests with a file list join the journal on ``fileuid`` (the list exploded); requests
-    with only an account join on ``accountuid``.  Cursor, device and the other scope are
-    residual predicates, so both joins stay equi-joins (no nested loop).  Per request,
-    ``tail`` keeps the newest ``tail_limit`` entries and ``latest`` the newest per file.
+    Requests join the journal on what they name: an account, files (the list exploded), or both.
+    Cursor and device are residual predicates, so the joins stay equi-joins (no nested loop).  Per
+    request, ``tail`` keeps the newest ``tail_limit`` entries and ``latest`` the newest per file.
+
+    The answers of ``latest`` can be far larger than the journal, as every request for a large account
+    returns all its files.  They leave the join complete and are never shuffled.
     """
     req = valid_sync_requests(requests)
     # Every answer lies after the smallest cursor, so that bound is pushed to the journal
@@ -222,44 +238,38 @@ def sync_fanout(journal: DataFrame, requests: DataFrame, tail_limit: int = TAIL_
     if low is None:
         low = -1
     j = journal.filter(F.col("journalid") > F.lit(int(low))).select(
-        "journalid",
         F.lower("fileuid").alias("__f"),
         F.lower("accountuid").alias("__a"),
         F.lower("deviceuid").alias("__d"),
-        "fileuid", "accountuid", "changes", "changetime",
-    )
-    by_file = req.filter(F.col("fileuids").isNotNull()).select(
-        "request_id", "mode", "cursor", "deviceuid", F.col("accountuid").alias("__ra"),
-        F.explode("fileuids").alias("__rf"),
-    )
-    by_acct = req.filter(F.col("fileuids").isNull()).select(
-        "request_id", "mode", "cursor", "deviceuid", F.col("accountuid").alias("__ra")
-    )
-    hits_f = by_file.join(
-        j,
-        (j["__f"] == by_file["__rf"])
-        & (j["journalid"] > by_file["cursor"])
-        & ~j["__d"].eqNullSafe(by_file["deviceuid"])
-        & (by_file["__ra"].isNull() | (j["__a"] == by_file["__ra"])),
-    )
-    # An account request leaves out one device only.  So its newest entries lie among the newest
-    # of each device, and the join does not grow with the length of an account's journal.
-    newest_first = Window.partitionBy("__a", "__d").orderBy(F.desc("journalid"))
-    ends = j.withColumn("__n", F.row_number().over(newest_first)).filter(F.col("__n") <= tail_limit).drop("__n")
-    packed = j.groupBy("__a", "__d", "__f").agg(F.max_by(F.struct(*[c for c in j.columns if c not in ("__a", "__d", "__f")]), "journalid").alias("e"))
-    newest = packed.select("__a", "__d", "__f", "e.*")
-    cols = ["request_id", "mode", "journalid", "fileuid", "accountuid", "changes", "changetime"]
-    hits = hits_f.select(*cols)
-    for mode, side in (("tail", ends), ("latest", newest)):
-        asked = by_acct.filter(F.col("mode") == mode)
-        passing = (F.col("__a") == F.col("__ra")) & (F.col("journalid") > F.col("cursor")) & ~F.col("__d").eqNullSafe(F.col("deviceuid"))
-        hits = hits.unionByName(asked.join(side, passing).select(*cols))
-    out_cols = ["request_id", "journalid", "fileuid", "accountuid", "changes", "changetime"]
-    tail = (
-        hits.filter(F.col("mode") == "tail")
-        .withColumn("__r", F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("journalid"))))
-        .filter(F.col("__r") <= tail_limit)
-        .select(*out_cols)
+        *FEED_COLUMNS,
     )
-    latest = newest_per_file(hits.filter(F.col("mode") == "latest"), out_cols, keys=("request_id", "fileuid"))
+    asked = req.select(
+        "request_id", "mode", "cursor", "deviceuid", F.col("accountuid").alias("__ra"), F.explode_outer("fileuids").alias("__rf"))
+    scopes = {
+        ("__a",): F.col("__rf").isNull(),
+        ("__f",): F.col("__ra").isNull(),
+        ("__f", "__a"): F.col("__rf").isNotNull() & F.col("__ra").isNotNull(),
+    }
+    out_cols = ["request_id", *FEED_COLUMNS]
+    tail = latest = None
+    for keys, named in scopes.items():
+        wanted = asked.filter(named).select("request_id", "mode", "cursor", "deviceuid", *[F.col(f"__r{k[-1]}").alias(k) for k in keys])
+        for mode in ("tail", "latest"):
+            mine = wanted.filter(F.col("mode") == mode).drop("mode")
+            entries = j.join(mine.select(*keys).distinct(), list(keys), "left_semi")
+            after = F.col("journalid") > F.col("cursor")
+            if mode == "tail":
+                hits = mine.join(_answer_entries(entries, keys, tail_limit), list(keys))
+                hits = hits.filter(after & ~F.col("__d").eqNullSafe(F.col("deviceuid"))).select(*out_cols)
+                tail = hits if tail is None else tail.unionByName(hits)
+            else:
+                # Per file the newest entry, and the newest by another device for requests of the first one's device.
+                by_file = [*keys, "fileuid"]
+                newest_first = Window.partitionBy(*by_file).orderBy("__n")
+                pair = _answer_entries(entries, by_file, 1).withColumn("__first", F.first("__d").over(newest_first))
+                skips_first = F.col("__first").eqNullSafe(F.col("deviceuid"))
+                hits = mine.join(pair, list(keys)).filter(after & (skips_first == (F.col("__n") == 2))).select(*out_cols)
+                latest = hits if latest is None else latest.unionByName(hits)
+    newest = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("journalid")))
+    tail = tail.withColumn("__r", newest).filter(F.col("__r") <= tail_limit).select(*out_cols)
     return tail.unionByName(latest)

@@ -103,6 +103,25 @@ def test_fanout_equals_single_requests(spark, journal):
     assert status == {1: None, 2: None, 3: None, 4: 422, 5: 422}
 
 
+def test_fanout_joins_few_entries_of_a_hot_file_and_loses_no_answer(spark):
+    # Long runs by one device, so that leaving it out reaches far back.
+    rows = [(i, X if i % 3 else Y, A, (D1, D2, X)[(i // 40 + i // 7 % 2) % 3], "{}", i) for i in range(1, 400)]
+    journal = spark.createDataFrame(rows, "journalid long, fileuid string, accountuid string, deviceuid string, changes string, changetime long")
+    keyed = journal.withColumns({"__f": F.col("fileuid"), "__d": F.col("deviceuid")})
+    assert J._answer_entries(keyed, ["__f"], 5).groupBy("__f").count().agg(F.max("count")).first()[0] <= 10
+    scopes = [(A, None), (None, [X]), (None, [X, Y]), (A, [X])]
+    asked = [(mode, cursor, d, a, f) for mode in ("tail", "latest") for cursor in (0, 390) for d in (D1, D2, X) for a, f in scopes]
+    requests = spark.createDataFrame([(n, *r) for n, r in enumerate(asked)],
+                                     "request_id long, mode string, cursor long, deviceuid string, accountuid string, fileuids array<string>")
+    want = set()
+    for n, (mode, cursor, d, a, files) in enumerate(asked):
+        passing = [r for r in rows if r[0] > cursor and r[3] != d and (files is None or r[1] in files)]
+        newest = sorted(r[0] for r in passing)[-5:] if mode == "tail" else {r[1]: r[0] for r in passing}.values()
+        want |= {(n, i) for i in newest}
+    got = [(r["request_id"], r["journalid"]) for r in J.sync_fanout(journal, requests, tail_limit=5).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 @pytest.mark.parametrize("name", [
     "journal_since", "journal_tail", "journal_latest", "journal_high_water", "changed_files_snapshot",
     "file_history", "journal_changes_decode", "sync_request_fanout",
