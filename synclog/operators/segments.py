@@ -9,8 +9,7 @@ without knowing the state it starts from:
 * given that trajectory, the checksum and the attribute hash evolve independently, and a
   segment observes its entry hash only by comparing it with guard values (``ifmatch``).
   The summary of a hash is therefore a finite map "entry equals guard g -> exit hash",
-  found by simulating each branch, plus a default exit (unchanged, or a value the
-  segment sets regardless).
+  plus a default exit (unchanged, or a value the segment sets regardless).
 
 Summaries are computed for all segments in parallel (one bounded group each).  A scan
 over one file's summaries, in segment order, then gives every segment's entry state
@@ -83,32 +82,22 @@ def _guard(dim):
     return ("content", "checksum") if dim == "cs" else ("attributes", "new_ah")
 
 
-def run(dim, rows, live, kind, start, c):
-    """Concrete simulation of one hash from command ``start`` with value ``c``."""
-    op_name, new_field = _guard(dim)
-    for j in range(start, len(rows)):
-        r = rows[j]
-        s = _sets(dim, r, kind[j])
-        if s is not None:
-            c = s
-        elif r["op"] == op_name and live[j] and c == r["ifmatch"]:
-            c = r[new_field]
-    return c
-
-
 def symbolic(dim, rows, live, kind):
-    """(probes, same, default) for one hash: exit per matching guard value, else default."""
+    """(probes, same, default) for one hash: exit per matching guard value, else default.
+
+    Goes from the last command back to the first.  What later commands make of a value is then known
+    when the command that sets it is reached, so the work is one step per command.
+    """
     op_name, new_field = _guard(dim)
-    probes = {}
-    for j, r in enumerate(rows):
-        s = _sets(dim, r, kind[j])
+    probes, same, default = {}, True, None
+    for r, is_live, k in zip(reversed(rows), reversed(live), reversed(kind)):
+        s = _sets(dim, r, k)
         if s is not None:
-            return probes, False, run(dim, rows, live, kind, j + 1, s)
-        if r["op"] == op_name and live[j]:
-            g = r["ifmatch"]
-            if g not in probes:
-                probes[g] = run(dim, rows, live, kind, j + 1, r[new_field])
-    return probes, True, None
+            probes, same, default = {}, False, probes.get(s, s if same else default)
+        elif r["op"] == op_name and is_live:
+            c = r[new_field]
+            probes[r["ifmatch"]] = probes.get(c, c if same else default)
+    return probes, same, default
 
 
 def summarize_segment(pdf: pd.DataFrame) -> pd.DataFrame:

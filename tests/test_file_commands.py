@@ -1,6 +1,7 @@
 """The ordered file command fold: worked case, serial model, validation and jobs."""
 
 import hashlib
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from conftest import duck_rows, same_rows
 from serial_model import apply as serial_apply
 
 from synclog.operators import files as FO
+from synclog.operators import segments
 from synclog.operators.file_commands import apply_file_commands, validate_file_commands
 from synclog.plans import file_jobs
 from synclog.plans.reference_sql import statement
@@ -124,6 +126,36 @@ def test_fold_equals_serial_model(spark, data_root, which, segment):
     assert {k.lower(): v for k, v in final.items()} == {k.lower(): v for k, v in snap.items()}
 
 
+def test_segment_summary_is_exact_and_reads_each_command_a_few_times():
+    reads = 0
+
+    class Command(dict):
+        def __getitem__(self, field):
+            nonlocal reads
+            reads += 1
+            return super().__getitem__(field)
+
+    rng = random.Random(7)
+    for size, values in [(12, "abc")] * 50 + [(3000, range(3000))]:
+        ops = rng.choices(["content", "create", "delete"] if size < 99 else ["content"], [8, 1, 1] if size < 99 else None, k=size)
+        rows = [Command(op=op, ifmatch=rng.choice(values), checksum=rng.choice([None, *values] if op == "create" else values)) for op in ops]
+        for entry in segments.ENTRIES if size < 99 else "L":
+            live, kind, _ = segments.trajectory(ops, entry)
+            reads = 0
+            probes, same, default = segments.symbolic("cs", rows, live, kind)
+            assert reads <= 6 * size
+            for start in [*values, "other"] if size < 99 else ["other", 5]:
+                value = start
+                for r, is_live, k in zip(rows, live, kind):
+                    if k == "ins":
+                        value = r["checksum"] or S0
+                    elif k == "rev":
+                        value = r["checksum"] or value
+                    elif r["op"] == "content" and is_live and r["ifmatch"] == value:
+                        value = r["checksum"]
+                assert probes.get(start, start if same else default) == value
+
+
 def test_repeat_delete_flag(spark):
     catalog, _ = life(spark)
     cmds = spark.createDataFrame([cmd(1, "create"), cmd(2, "delete"), cmd(3, "delete")], FILE_COMMANDS)
