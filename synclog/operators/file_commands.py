@@ -333,7 +333,8 @@ def apply_file_commands(catalog: DataFrame, commands: DataFrame, repeat_ok: bool
     states = _catalog_states(catalog)
 
     counts = valid.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    hot = counts.filter(F.col("n") > segment_size).select("key")
+    # At most one file per ``segment_size`` commands: few enough to broadcast, so that no join moves the log.
+    hot = F.broadcast(materialize(counts.filter(F.col("n") > segment_size).select("key")))
     has_hot = bool(hot.limit(1).count())
 
     if not has_hot:

@@ -34,7 +34,8 @@ def _key() -> Column:
 
 def _kept(spark: SparkSession, state_dir: str, name: str, schema) -> DataFrame:
     """One table of all published batches, with the ``batch`` that each row comes from."""
-    out = spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long"))
+    # The filter lets the planner see that there are no rows, and drop every join with them.
+    out = spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("long")).filter(F.lit(False))
     for batch, folder in committed_batches(spark, state_dir):
         out = out.unionByName(spark.read.schema(schema).parquet(f"{folder}/{name}").withColumn("batch", F.lit(batch).cast("long")))
     return out
@@ -46,11 +47,15 @@ def _newest(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(F.col(key).alias("__key")).agg(F.max_by(F.struct(*columns), "batch").alias("r")).select("r.*")
 
 
-def _touched(catalog: DataFrame, states: DataFrame, commands: DataFrame, batch: DataFrame):
-    """(rows to start from, new commands, commands to apply) for the files that new commands of ``batch`` name."""
-    batch = batch.dropDuplicates(["seq"]).withColumn("key", _key())
+def _touched(catalog: DataFrame, states: DataFrame, commands: DataFrame, batch: DataFrame, folder: str):
+    """(rows to start from, commands to apply) for the files that new commands of ``batch`` name.
+
+    The new commands are stored in ``folder`` and read from there.
+    """
+    batch = batch.withColumn("key", _key())
     mine = commands.drop("batch").withColumn("key", _key()).join(batch.select("key").distinct(), "key", "left_semi")
-    fresh = materialize(batch.join(mine.select("seq"), "seq", "left_anti"))
+    batch.join(mine.select("seq"), "seq", "left_anti").select(*FILE_COMMANDS.names).write.parquet(folder)
+    fresh = batch.sparkSession.read.schema(FILE_COMMANDS).parquet(folder).withColumn("key", _key())
     last = mine.groupBy("key").agg(F.max("seq").alias("last"))
     turn = materialize(fresh.groupBy("key").agg(F.min("seq").alias("first")).join(last, "key", "left").select("key", (F.col("first") < F.col("last")).alias("late")))
     late = turn.filter("late").select("key")
@@ -59,7 +64,7 @@ def _touched(catalog: DataFrame, states: DataFrame, commands: DataFrame, batch:
     kept = _newest(states, "fileuid").join(turn.join(late, "key", "left_anti"), _key() == F.col("key"), "left_semi")
     kept = materialize(kept.select(*FILE_COLUMNS))
     start = catalog.join(turn, _key() == F.col("key"), "left_semi").join(kept.select(F.lower("fileuid").alias("key")), _key() == F.col("key"), "left_anti")
-    return start.select(*FILE_COLUMNS).unionByName(kept), fresh, fresh.unionByName(again)
+    return start.select(*FILE_COLUMNS).unionByName(kept), fresh.unionByName(again)
 
 
 def start_command_stream(spark: SparkSession, commands_dir: str, catalog_path: str,
@@ -78,14 +83,13 @@ def start_command_stream(spark: SparkSession, commands_dir: str, catalog_path: s
             return
         catalog = spark.read.schema(FILE).parquet(catalog_path)
         states, commands = _kept(spark, state_dir, "states", FILE), _kept(spark, state_dir, "commands", FILE_COMMANDS)
-        start, fresh, due = _touched(catalog, states, commands, batch)
+        folder, attempt = new_attempt(state_dir, batch_id)
+        start, due = _touched(catalog, states, commands, batch, f"{folder}/commands")
         applied = apply_file_commands(start, due.select(*batch.columns))
         accepted = F.col("status").isin(*ACCEPTED_STATUS)
         outcomes = applied.outcomes.select(
             "seq", "op", "status", "fileuid", F.col("cmd_accountuid").alias("accountuid"), "deviceuid",
             F.when(accepted, change_payload()).alias("changes"), F.when(accepted, F.col("changetime")).alias("changetime"))
-        folder, attempt = new_attempt(state_dir, batch_id)
-        fresh.select(*batch.columns).write.parquet(f"{folder}/commands")
         applied.snapshot.select(*FILE_COLUMNS).write.parquet(f"{folder}/states")
         outcomes.write.parquet(f"{folder}/outcomes")
         commit(spark, state_dir, batch_id, attempt)
@@ -95,9 +99,10 @@ def start_command_stream(spark: SparkSession, commands_dir: str, catalog_path: s
     return writer.start()
 
 
-def _numbered(spark: SparkSession, journal_path: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted outcomes with their journal ids, all others)."""
-    outcomes = materialize(_newest(_kept(spark, state_dir, "outcomes", OUTCOMES), "seq"))
+def _numbered(spark: SparkSession, journal_path: str, state_dir: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(accepted outcomes with their journal ids, all others), with ``seq``, ``status`` and the named columns."""
+    kept = _kept(spark, state_dir, "outcomes", OUTCOMES).select("batch", "seq", "status", *columns)
+    outcomes = materialize(_newest(kept, "seq"))
     last = FO.last_journal_id(spark.read.schema(JOURNAL).parquet(journal_path))
     accepted = F.col("status").isin(*ACCEPTED_STATUS)
     ranked = block_rank(outcomes.filter(accepted), "seq").withColumn("journalid", F.col("rank") + last).drop("rank")
@@ -106,7 +111,7 @@ def _numbered(spark: SparkSession, journal_path: str, state_dir: str) -> tuple[D
 
 def stream_outcomes(spark: SparkSession, journal_path: str, state_dir: str) -> DataFrame:
     """(seq, op, status, journalid) of every command applied so far."""
-    ranked, others = _numbered(spark, journal_path, state_dir)
+    ranked, others = _numbered(spark, journal_path, state_dir, ["op"])
     return ranked.unionByName(others).select("seq", "op", "status", "journalid")
 
 
@@ -120,4 +125,5 @@ def stream_catalog(spark: SparkSession, catalog_path: str, state_dir: str) -> Da
 
 def stream_journal(spark: SparkSession, journal_path: str, state_dir: str) -> DataFrame:
     """Every journal entry that the commands applied so far have written."""
-    return _numbered(spark, journal_path, state_dir)[0].select(*[f.name for f in JOURNAL.fields])
+    columns = JOURNAL.names
+    return _numbered(spark, journal_path, state_dir, [c for c in columns if c != "journalid"])[0].select(*columns)

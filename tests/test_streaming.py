@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from synclog.operators import files as FO
 from synclog.operators import journal as J
+from synclog.schemas import FILE_COMMANDS
 from synclog.streaming import commands as SC
 from synclog.streaming import follow as SF
 
@@ -46,6 +47,13 @@ def test_command_stream_equals_batch_in_any_order_across_restarts(spark, sf001,
     assert rows(SC.stream_journal(spark, jr, state).select(*entries.columns)) == rows(entries)
 
 
+def test_first_batch_is_not_shuffled_to_join_earlier_ones(spark, tmp_path):
+    earlier = SC._kept(spark, str(tmp_path / "state"), "commands", FILE_COMMANDS)
+    fresh = spark.range(9).toDF("seq").join(earlier.select("seq"), "seq", "left_anti")
+    assert "Join" not in fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert fresh.count() == 9
+
+
 def test_follow_equals_latest_per_file(spark, sf001):
     work = tempfile.mkdtemp(prefix="synclog-follow-")
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
